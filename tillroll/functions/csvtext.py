@@ -11,9 +11,10 @@ inside which a doubled quote stands for one quote and commas do not split.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: either a quoted run (quotes doubled inside) or anything up to the
-# next comma. Each match starts at the beginning of the line or at a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: either a quoted run (quotes doubled
+# inside) or anything up to the next comma. The line is matched with a comma
+# in front, so every match is non-empty and an empty first field is kept.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -41,5 +42,5 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the unquoted fields of ``line``; an empty line gives one empty field."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote)

@@ -22,7 +22,7 @@ def business_date(file_name: Column) -> Column:
     month = F.lpad(F.regexp_extract(file_name, DATE_IN_NAME, 2), 2, "0")
     year = F.regexp_extract(file_name, DATE_IN_NAME, 3)
     text = F.concat_ws("-", year, month, day)
-    return F.when(file_name.rlike(DATE_IN_NAME), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(file_name.rlike(DATE_IN_NAME), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_csv(file_name: Column) -> Column:
