@@ -33,9 +33,7 @@ def spark(scratch):
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        checkpoint = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", checkpoint)
-        session.sparkContext.setCheckpointDir(checkpoint)
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import dedup, ledger, manifest, validation
 from tillroll.schemas import LEDGER_COLUMNS
@@ -35,6 +36,33 @@ from tillroll.sources.lake import Lake, path_exists, read_ledger
 
 ARRIVAL_ORDER = manifest.ARRIVAL_ORDER
 
+ARCHIVE_PARTITIONS = ["year", "month", "day", "file_name"]
+_PARTITION_FIELDS = [
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("file_name", T.StringType()),
+]
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+        *_PARTITION_FIELDS,
+    ]
+)
+CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("amount_excl_tax", T.DecimalType(18, 2)),
+        T.StructField("amount_inc_tax", T.DecimalType(18, 2)),
+        *_PARTITION_FIELDS,
+    ]
+)
+
 
 @dataclass
 class IngestResult:
@@ -58,6 +86,14 @@ def _write(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=N
     writer.parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the
+    partitions it holds (a re-run replaces its files, others stay). The
+    ``rebalance`` hint groups each partition's rows into few files and lets
+    adaptive execution split a very large one."""
+    _write(df.hint("rebalance", *partition_by), path, mode="overwrite", partition_by=partition_by)
+
+
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back: a lineage cut that survives the
     loss of executors, unlike a cache."""
@@ -182,12 +218,9 @@ def ingest(
     _write(rejects, lake.quarantine, mode="overwrite", partition_by=["batch_id"])
 
     latest = _stage(spark, latest_upload_per_name(checked), f"{work_dir}/latest")
-    archive_partitions = ["year", "month", "day", "file_name"]
-    _write(archive_content(latest, lines), lake.archive, mode="overwrite", partition_by=archive_partitions)
+    write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS)
     clean = validation.clean_of(rows)
-    _write(
-        clean_rows_of_latest(latest, clean), lake.clean, mode="overwrite", partition_by=archive_partitions
-    )
+    write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS)
 
     duplicates = _stage(spark, dedup.duplicate_keys(clean), f"{work_dir}/duplicates")
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
