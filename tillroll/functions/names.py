@@ -5,12 +5,18 @@ vectorised pandas UDF. Callers apply it to *distinct* names only, which keeps
 the Python side proportional to the catalogue, not to the ledger.
 """
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_text(name):
     """NFC form, lower case, outer white space removed and inner runs of white

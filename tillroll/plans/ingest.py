@@ -94,7 +94,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     _write(df.hint("rebalance", *partition_by), path, mode="overwrite", partition_by=partition_by)
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back: a lineage cut that survives the
     loss of executors, unlike a cache."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -205,10 +205,10 @@ def ingest(
     decisions already staged there."""
     work_dir = work_dir or lake.staging(f"run-{uuid.uuid4().hex}")
 
-    checked = _stage(
+    checked = stage(
         spark, validation.header_check(manifest.landing_manifest(uploads), lines), f"{work_dir}/checked"
     )
-    rows = _stage(
+    rows = stage(
         spark,
         validation.classify(validation.csv_scan_checked(checked, lines)),
         f"{work_dir}/rows",
@@ -217,18 +217,18 @@ def ingest(
     rejects = validation.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
     _write(rejects, lake.quarantine, mode="overwrite", partition_by=["batch_id"])
 
-    latest = _stage(spark, latest_upload_per_name(checked), f"{work_dir}/latest")
+    latest = stage(spark, latest_upload_per_name(checked), f"{work_dir}/latest")
     write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS)
     clean = validation.clean_of(rows)
     write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS)
 
-    duplicates = _stage(spark, dedup.duplicate_keys(clean), f"{work_dir}/duplicates")
+    duplicates = stage(spark, dedup.duplicate_keys(clean), f"{work_dir}/duplicates")
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     batch = dedup.to_ledger_rows(unique, checked)
-    first = _stage(spark, dedup.first_delivery(batch, order), f"{work_dir}/first")
+    first = stage(spark, dedup.first_delivery(batch, order), f"{work_dir}/first")
 
     current = read_ledger(spark, lake.ledger)
-    appended = _stage(
+    appended = stage(
         spark,
         ledger.new_rows(first, current, candidate_count=first.count()),
         f"{work_dir}/appended",

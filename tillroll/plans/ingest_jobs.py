@@ -57,6 +57,12 @@ def history_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.import_history(spark, tables.history(spark, tables_dir), lake)
 
 
+HISTORY_IMPORT_SQL = (
+    "SELECT id, category, name, quantity, amount_excl_tax, amount_inc_tax, transaction_date "
+    "FROM ledger_history"
+)
+
+
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ledger rebuilt from the uploads alone, starting empty."""
     lake = Lake.fresh(spark, "backfill")

@@ -40,6 +40,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the glob ``pattern`` matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop_path)
+    return found is not None and len(found) > 0
+
+
 @dataclass(frozen=True)
 class Lake:
     """Table locations under one root."""
