@@ -175,7 +175,7 @@ def test_resumed_run_appends_each_id_once(spark, inputs, lake):
     run.ingest(spark, uploads, lines, lake)
     ledger = read_ledger(spark, lake.ledger)
     assert ledger.groupBy("id").count().where("count > 1").count() == 0
-    appended = ingest_jobs.appended_since_history(spark, lake.ledger, history)
+    appended = ingest_jobs.appended_since_history(spark, lake, history)
     assert appended.count() == 13
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import dedup, ledger, manifest, validation
 from tillroll.schemas import LEDGER_COLUMNS
-from tillroll.sources.lake import Lake, path_exists, read_ledger
+from tillroll.sources.lake import Lake, ledger_table, path_exists, read_ledger
 
 ARRIVAL_ORDER = manifest.ARRIVAL_ORDER
 
@@ -90,8 +90,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions it holds (a re-run replaces its files, others stay). The
     ``rebalance`` hint groups each partition's rows into few files and lets
-    adaptive execution split a very large one."""
-    _write(df.hint("rebalance", *partition_by), path, mode="overwrite", partition_by=partition_by)
+    adaptive execution split a very large one. A table that does not exist
+    yet is simply created, which spares the replace step of the commit."""
+    spark = df.sparkSession
+    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
+    _write(df.hint("rebalance", *partition_by), path, mode=mode, partition_by=partition_by)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -205,9 +208,7 @@ def ingest(
     decisions already staged there."""
     work_dir = work_dir or lake.staging(f"run-{uuid.uuid4().hex}")
 
-    checked = stage(
-        spark, validation.header_check(manifest.landing_manifest(uploads), lines), f"{work_dir}/checked"
-    )
+    checked = validation.header_check(manifest.landing_manifest(uploads), lines).cache()
     rows = stage(
         spark,
         validation.classify(validation.csv_scan_checked(checked, lines)),
@@ -215,32 +216,32 @@ def ingest(
     )
 
     rejects = validation.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
-    _write(rejects, lake.quarantine, mode="overwrite", partition_by=["batch_id"])
+    write_partitioned(rejects, lake.quarantine, ["batch_id"])
 
-    latest = stage(spark, latest_upload_per_name(checked), f"{work_dir}/latest")
+    latest = latest_upload_per_name(checked)
     write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS)
     clean = validation.clean_of(rows)
     write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS)
 
-    duplicates = stage(spark, dedup.duplicate_keys(clean), f"{work_dir}/duplicates")
+    duplicates = dedup.duplicate_keys(clean)
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
-    batch = dedup.to_ledger_rows(unique, checked)
-    first = stage(spark, dedup.first_delivery(batch, order), f"{work_dir}/first")
+    first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
 
-    current = read_ledger(spark, lake.ledger)
+    # The clean row count bounds the number of candidate ids.
     appended = stage(
         spark,
-        ledger.new_rows(first, current, candidate_count=first.count()),
+        ledger.new_rows(first, ledger_table(spark, lake), candidate_count=clean.count()),
         f"{work_dir}/appended",
     )
     # Rows of a retried run may already have landed; append only the rest.
-    still_new = ledger.new_rows(appended, read_ledger(spark, lake.ledger))
+    still_new = ledger.new_rows(appended, ledger_table(spark, lake))
     ledger.write_ledger(still_new, lake.ledger, mode="append")
 
     recon = reconciliation(checked, rows, duplicates, appended).withColumn(
         "batch_id", F.lit(batch_id)
     )
-    _write(recon, lake.reconciliation, mode="overwrite", partition_by=["batch_id"])
+    write_partitioned(recon, lake.reconciliation, ["batch_id"])
+    checked.unpersist()
     return IngestResult(
         lake=lake,
         work_dir=work_dir,

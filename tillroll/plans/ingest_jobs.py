@@ -14,7 +14,7 @@ from tillroll.operators import manifest, reports, validation
 from tillroll.plans import ingest as run
 from tillroll.schemas import LEDGER_COLUMNS
 from tillroll.sources import tables
-from tillroll.sources.lake import Lake, read_ledger
+from tillroll.sources.lake import Lake, ledger_table
 
 ARCHIVE_COLUMNS = ("year", "month", "day", "file_name", "upload_id", "content")
 CLEAN_SINK_COLUMNS = (
@@ -33,10 +33,14 @@ CLEAN_SINK_COLUMNS = (
 ARCHIVE_PARTITIONS = ["year", "month", "day", "file_name"]
 
 
+def history_lake(spark: SparkSession, tables_dir: str, label: str = "ingest") -> Lake:
+    """A new lake whose ledger starts as the existing ledger, used in place."""
+    return Lake.fresh(spark, label, base=(tables.table_path(tables_dir, tables.HISTORY),))
+
+
 def ingest_over_history(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> run.IngestResult:
-    """Import the existing ledger into a new lake, then ingest every upload."""
-    lake = lake or Lake.fresh(spark, "ingest")
-    run.import_history(spark, tables.history(spark, tables_dir), lake)
+    """Ingest every upload into a lake whose ledger starts as the existing one."""
+    lake = lake or history_lake(spark, tables_dir)
     return run.ingest(spark, tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir), lake)
 
 
@@ -48,7 +52,7 @@ def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ledger after the ingest: history rows plus appended rows."""
     result = ingest_over_history(spark, tables_dir)
-    return read_ledger(spark, result.lake.ledger)
+    return ledger_table(spark, result.lake)
 
 
 def history_import(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def clean_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ledger_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_ledger(spark, ingest_over_history(spark, tables_dir).lake.ledger)
+    return ledger_table(spark, ingest_over_history(spark, tables_dir).lake)
 
 
 def count_by_date_after_ingest(spark: SparkSession, tables_dir: str, day=reports.DEFAULT_DAY) -> DataFrame:
@@ -133,9 +137,9 @@ def daily_counts_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.daily_counts(_ledger_after_ingest(spark, tables_dir))
 
 
-def appended_since_history(spark: SparkSession, ledger_path: str, history: DataFrame) -> DataFrame:
+def appended_since_history(spark: SparkSession, lake: Lake, history: DataFrame) -> DataFrame:
     """Ledger rows whose id the original history lacks: everything ingests
     appended, whichever runs did it."""
-    ledger = read_ledger(spark, ledger_path)
+    ledger = ledger_table(spark, lake)
     return ledger.join(history.select("id").distinct(), "id", "left_anti").select(*LEDGER_COLUMNS)
 

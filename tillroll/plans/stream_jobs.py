@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import ingest as run
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.streaming import ledger_streams as ls
@@ -27,8 +26,7 @@ def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _streamed_ingest(spark: SparkSession, tables_dir: str) -> Lake:
-    lake = Lake.fresh(spark, "stream-ingest")
-    run.import_history(spark, tables.history(spark, tables_dir), lake)
+    lake = Lake.fresh(spark, "stream-ingest", base=(tables.table_path(tables_dir, tables.HISTORY),))
     query = us.start_ingest(spark, _uploads(spark, tables_dir), tables.lines(spark, tables_dir), lake)
     us.run_to_end(spark, query)
     return lake

@@ -51,13 +51,18 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
 
 @dataclass(frozen=True)
 class Lake:
-    """Table locations under one root."""
+    """Table locations under one root.
+
+    ``base`` lists read-only Parquet snapshots that are part of the ledger
+    (an existing ledger the lake grows from); new rows are only ever written
+    to the lake's own ``ledger`` table, so the snapshot is never copied."""
 
     root: str
+    base: tuple[str, ...] = ()
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str = "lake") -> "Lake":
-        return cls(fresh_folder(spark, label))
+    def fresh(cls, spark: SparkSession, label: str = "lake", base: tuple[str, ...] = ()) -> "Lake":
+        return cls(fresh_folder(spark, label), tuple(base))
 
     @property
     def ledger(self) -> str:
@@ -92,3 +97,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
+
+
+def ledger_table(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The whole ledger of ``lake``: its base snapshots plus its own table."""
+    ledger = read_ledger(spark, lake.ledger)
+    for path in lake.base:
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS).unionByName(ledger)
+    return ledger
