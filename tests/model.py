@@ -101,6 +101,8 @@ def amount(v):
     d = number(v)
     if d is None:
         return False, None
+    if abs(d) >= Decimal(10) ** 17:
+        return False, None
     r = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     if abs(r) >= Decimal(10) ** 16:
         return False, None
