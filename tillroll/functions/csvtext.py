@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # One field after its leading comma: either a quoted run (quotes doubled
 # inside) or anything up to the next comma. The line is matched with a comma
 # in front, so every match is non-empty and an empty first field is kept.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers consume whole runs of characters per step, so a
+# field thousands of characters long does not deepen the regex engine's stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 BYTE_ORDER_MARK = "﻿"
 
