@@ -47,27 +47,46 @@ def is_number(field: Column) -> Column:
     return F.coalesce(trim_space(field).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def quantity_value(field: Column) -> Column:
-    """The number truncated toward zero as a BIGINT; NULL if it is not a number
-    or does not fit in 64 bits."""
-    text = trim_space(field)
+def has_number_shape(text: Column) -> Column:
+    """``text`` (already trimmed) is a plain decimal number."""
+    return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
+
+
+def quantity_of(text: Column) -> Column:
+    """Quantity of a trimmed, well-shaped number: truncated toward zero as a
+    BIGINT, NULL when it does not fit in 64 bits. Without an exponent the
+    integer digits are cast directly, so long fractions cannot round up."""
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    plain = whole.try_cast("bigint")
     scientific = text.try_cast("decimal(38,18)").try_cast("bigint")
-    value = F.when(text.rlike("[eE]"), scientific).otherwise(plain)
-    return F.when(is_number(field), value)
+    return F.when(text.contains("e") | text.contains("E"), scientific).otherwise(whole.try_cast("bigint"))
 
 
-def amount_value(field: Column) -> Column:
-    """The number rounded to cents, halves away from zero, as DECIMAL(38,2);
-    NULL if it is not a number. Small values keep 30 fractional digits before
-    rounding; large ones fall back to 18."""
-    text = trim_space(field)
+def amount_of(text: Column) -> Column:
+    """Amount of a trimmed, well-shaped number, rounded to cents with halves
+    away from zero, as DECIMAL(38,2); NULL when too large to parse. Small
+    values keep 30 fractional digits before rounding, large ones 18."""
     fine = F.round(text.try_cast("decimal(38,30)"), 2).cast("decimal(38,2)")
     coarse = F.round(text.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)")
-    return F.when(is_number(field), F.coalesce(fine, coarse))
+    return F.coalesce(fine, coarse)
+
+
+def quantity_value(field: Column) -> Column:
+    """The number truncated toward zero as a BIGINT; NULL if it is not a number
+    or does not fit in 64 bits."""
+    text = trim_space(field)
+    return F.when(has_number_shape(text), quantity_of(text))
+
+
+def amount_value(field: Column) -> Column:
+    """The number rounded to cents as DECIMAL(38,2); NULL if it is not a number."""
+    text = trim_space(field)
+    return F.when(has_number_shape(text), amount_of(text))
+
+
+def amount_in_range(value: Column) -> Column:
+    return value.isNotNull() & (F.abs(value) < F.lit(AMOUNT_LIMIT))
 
 
 def bad_quantity(field: Column) -> Column:
@@ -77,9 +96,7 @@ def bad_quantity(field: Column) -> Column:
 
 def bad_amount(field: Column) -> Column:
     """An amount may be missing, but if present it must parse and stay in range."""
-    value = amount_value(field)
-    out_of_range = value.isNull() | (F.abs(value) >= F.lit(AMOUNT_LIMIT))
-    return ~is_missing(field) & out_of_range
+    return ~is_missing(field) & ~amount_in_range(amount_value(field))
 
 
 def clean_amount(field: Column) -> Column:

@@ -93,15 +93,7 @@ def csv_scan(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return csv_scan_checked(header_check(landing_manifest(uploads), lines), lines)
 
 
-def reject_reason() -> F.Column:
-    """The first failing rule of a scanned row, or NULL for a good row."""
-    return (
-        F.when(F.col("field_count") > MAX_FIELDS, F.lit(TOO_MANY_FIELDS))
-        .when(F.col("id").isNull() | (F.col("id") == ""), F.lit(MISSING_ID))
-        .when(numbers.bad_quantity(F.col("quantity")), F.lit(BAD_QUANTITY))
-        .when(numbers.bad_amount(F.col("amount_excl_tax")), F.lit(BAD_AMOUNT_EXCL_TAX))
-        .when(numbers.bad_amount(F.col("amount_inc_tax")), F.lit(BAD_AMOUNT_INC_TAX))
-    )
+NUMERIC_COLUMNS = ("quantity", "amount_excl_tax", "amount_inc_tax")
 
 
 def _text_or_null(name: str) -> F.Column:
@@ -109,18 +101,59 @@ def _text_or_null(name: str) -> F.Column:
 
 
 def classify(scanned: DataFrame) -> DataFrame:
-    """Scanned rows with ``reason`` and the typed values of a clean row
-    (typed columns are only meaningful where ``reason`` is NULL)."""
-    return scanned.select(
+    """Scanned rows with ``reason`` (the first failing rule, or NULL) and the
+    typed values of a clean row (only meaningful where ``reason`` is NULL).
+
+    Each numeric field is trimmed, shape-checked and parsed once: the three
+    projections below keep those intermediate columns apart, and Catalyst
+    does not inline a non-trivial column that is used more than once."""
+    keep = ["upload_id", "line_no", "id", "field_count"]
+    texts = scanned.select(
+        *keep,
+        _text_or_null("category").alias("category"),
+        _text_or_null("description").alias("description"),
+        *[numbers.is_missing(F.col(c)).alias(f"{c}_missing") for c in NUMERIC_COLUMNS],
+        *[numbers.trim_space(F.col(c)).alias(f"{c}_text") for c in NUMERIC_COLUMNS],
+    )
+    missing = [f"{c}_missing" for c in NUMERIC_COLUMNS]
+    parsed = texts.select(
+        *keep,
+        "category",
+        "description",
+        *missing,
+        F.when(numbers.has_number_shape(F.col("quantity_text")), numbers.quantity_of(F.col("quantity_text"))).alias(
+            "quantity_value"
+        ),
+        *[
+            F.when(numbers.has_number_shape(F.col(f"{c}_text")), numbers.amount_of(F.col(f"{c}_text"))).alias(
+                f"{c}_value"
+            )
+            for c in NUMERIC_COLUMNS[1:]
+        ],
+    )
+
+    def bad_amount(c: str) -> F.Column:
+        return ~F.col(f"{c}_missing") & ~numbers.amount_in_range(F.col(f"{c}_value"))
+
+    reason = (
+        F.when(F.col("field_count") > MAX_FIELDS, F.lit(TOO_MANY_FIELDS))
+        .when(F.col("id").isNull() | (F.col("id") == ""), F.lit(MISSING_ID))
+        .when(F.col("quantity_missing") | F.col("quantity_value").isNull(), F.lit(BAD_QUANTITY))
+        .when(bad_amount("amount_excl_tax"), F.lit(BAD_AMOUNT_EXCL_TAX))
+        .when(bad_amount("amount_inc_tax"), F.lit(BAD_AMOUNT_INC_TAX))
+    )
+    return parsed.select(
         "upload_id",
         "line_no",
         "id",
-        reject_reason().alias("reason"),
-        _text_or_null("category").alias("category"),
-        _text_or_null("description").alias("description"),
-        numbers.quantity_value(F.col("quantity")).alias("quantity"),
-        numbers.clean_amount(F.col("amount_excl_tax")).alias("amount_excl_tax"),
-        numbers.clean_amount(F.col("amount_inc_tax")).alias("amount_inc_tax"),
+        reason.alias("reason"),
+        "category",
+        "description",
+        F.col("quantity_value").alias("quantity"),
+        *[
+            F.when(~F.col(f"{c}_missing"), F.col(f"{c}_value").try_cast("decimal(18,2)")).alias(c)
+            for c in NUMERIC_COLUMNS[1:]
+        ],
     )
 
 
