@@ -24,6 +24,7 @@ already in the ledger, and every other output is replaced, not doubled.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,14 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_concurrently(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs and re-raise the
+    first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def latest_upload_per_name(checked: DataFrame) -> DataFrame:
     """For every file name, the last loadable upload in arrival order, with
     the archive partition values."""
@@ -216,23 +225,28 @@ def ingest(
     )
 
     rejects = validation.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
-    write_partitioned(rejects, lake.quarantine, ["batch_id"])
-
     latest = latest_upload_per_name(checked)
-    write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS)
     clean = validation.clean_of(rows)
-    write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS)
-
     duplicates = dedup.duplicate_keys(clean)
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
-
-    # The clean row count bounds the number of candidate ids.
-    appended = stage(
-        spark,
-        ledger.new_rows(first, ledger_table(spark, lake), candidate_count=clean.count()),
-        f"{work_dir}/appended",
+    appended_path = f"{work_dir}/appended"
+
+    def stage_appended() -> None:
+        # The clean row count bounds the number of candidate ids.
+        candidates = clean.count()
+        stage(spark, ledger.new_rows(first, ledger_table(spark, lake), candidate_count=candidates), appended_path)
+
+    # The side outputs and the rows to append depend only on the staged rows,
+    # so they run as concurrent Spark jobs; each is an independent write.
+    run_concurrently(
+        lambda: write_partitioned(rejects, lake.quarantine, ["batch_id"]),
+        lambda: write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS),
+        lambda: write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS),
+        stage_appended,
     )
+    appended = spark.read.parquet(appended_path)
+
     # Rows of a retried run may already have landed; append only the rest.
     still_new = ledger.new_rows(appended, ledger_table(spark, lake))
     ledger.write_ledger(still_new, lake.ledger, mode="append")
