@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import balance_sum, total_or_zero
-from tillroll.schemas import BUY, LEDGER_COLUMNS, RUNNING_TOTAL, SELL
+from tillroll.schemas import BUY, LEDGER_COLUMNS, RUNNING_TOTAL, SELL, TOTAL
 
 DEFAULT_DAY = dt.date(2022, 1, 14)
 DEFAULT_PRODUCT = "Lumo Halo Speaker Mini"
@@ -195,3 +195,15 @@ def null_amount_rows(ledger: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def sell_share_by_month(ledger: DataFrame) -> DataFrame:
+    """Per calendar month and product, the SELL amount (tax included) and its
+    share of the month's SELL total. Two aggregations, the second over the
+    (small) per-product monthly totals; no window over raw rows."""
+    sells = ledger.where((F.col("category") == SELL) & F.col("amount_inc_tax").isNotNull())
+    month = F.trunc(F.col("transaction_date"), "month").alias("month")
+    per_product = sells.groupBy(month, "name").agg(F.sum("amount_inc_tax").cast(TOTAL).alias("sell_amount"))
+    per_month = per_product.groupBy("month").agg(F.sum("sell_amount").alias("month_total"))
+    share = F.when(F.col("month_total") != 0, F.col("sell_amount").cast("double") / F.col("month_total").cast("double"))
+    return per_product.join(per_month, "month").select("month", "name", "sell_amount", share.alias("share"))

@@ -145,3 +145,14 @@ def history_ids_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.conflicting_ids(transform_batch(spark, tables_dir), tables.history(spark, tables_dir))
 
+
+
+def quarantine_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected row with its upload's file name and business date, so the
+    sender of a file can be told which lines to fix and why."""
+    uploads = tables.uploads(spark, tables_dir)
+    rejects = validation.reject_rows(uploads, tables.lines(spark, tables_dir))
+    names = manifest.landing_manifest(uploads).select("upload_id", "file_name", "business_date")
+    return rejects.join(names, "upload_id").select(
+        "upload_id", "file_name", "business_date", "line_no", "id", "reason"
+    )

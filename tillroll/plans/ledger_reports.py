@@ -257,6 +257,23 @@ WHERE amount_excl_tax IS NOT NULL AND amount_inc_tax IS NOT NULL
 """
 
 
+def sell_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's SELL amount per month and its share of the month's SELL total."""
+    return reports.sell_share_by_month(tables.history(spark, tables_dir))
+
+
+SELL_SHARE_BY_MONTH_SQL = """
+WITH per_product AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, name,
+         CAST(sum(amount_inc_tax) AS DECIMAL(28,2)) AS sell_amount
+  FROM ledger_history WHERE category = 'SELL' AND amount_inc_tax IS NOT NULL GROUP BY 1, 2),
+per_month AS (SELECT month, sum(sell_amount) AS month_total FROM per_product GROUP BY month)
+SELECT p.month, p.name, p.sell_amount,
+       CASE WHEN m.month_total <> 0 THEN CAST(p.sell_amount AS DOUBLE) / CAST(m.month_total AS DOUBLE) END AS share
+FROM per_product p JOIN per_month m ON p.month = m.month
+"""
+
+
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.name_variants(tables.history(spark, tables_dir))
 
