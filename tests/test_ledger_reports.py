@@ -1,4 +1,4 @@
-"""Ledger reports against their reference SQL, run in DuckDB on the same tables."""
+"""Ledger reports against equivalent SQL statements, run in DuckDB on the same tables."""
 
 import pytest
 

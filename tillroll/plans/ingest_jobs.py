@@ -88,7 +88,7 @@ def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.reconciliation.drop("batch_id")
 
 
-def _archive_tables(spark: SparkSession, tables_dir: str, lake: Lake):
+def _archive_tables(spark: SparkSession, tables_dir: str):
     uploads = tables.uploads(spark, tables_dir)
     lines = tables.lines(spark, tables_dir)
     checked = validation.header_check(manifest.landing_manifest(uploads), lines)
@@ -100,7 +100,7 @@ def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bytes of the latest upload of every loadable file name, written
     partitioned by business year, month, day and file name."""
     lake = Lake.fresh(spark, "archive")
-    _, latest, lines = _archive_tables(spark, tables_dir, lake)
+    _, latest, lines = _archive_tables(spark, tables_dir)
     run.write_partitioned(run.archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS)
     return spark.read.schema(run.ARCHIVE_SCHEMA).parquet(lake.archive).select(*ARCHIVE_COLUMNS)
 
@@ -109,7 +109,7 @@ def clean_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean rows (before the duplicate drop) of the latest upload of every
     file name, one partition per file."""
     lake = Lake.fresh(spark, "clean")
-    checked, latest, lines = _archive_tables(spark, tables_dir, lake)
+    checked, latest, lines = _archive_tables(spark, tables_dir)
     clean = validation.clean_of(validation.classify(validation.csv_scan_checked(checked, lines)))
     run.write_partitioned(run.clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS)
     return spark.read.schema(run.CLEAN_SCHEMA).parquet(lake.clean).select(*CLEAN_SINK_COLUMNS)
