@@ -203,3 +203,11 @@ def test_backfill_and_reports_after_ingest(spark):
     day = dt.date(2022, 1, 14)
     expected = sum(1 for r in history + appended if r["transaction_date"] == day)
     assert ingest_jobs.count_by_date_after_ingest(spark, folder).first().transaction_count == expected
+
+
+def test_read_only_reconciliation_equals_the_ingest_account(spark, inputs, lake):
+    uploads, lines, history = inputs
+    run.import_history(spark, history, lake)
+    written = run.ingest(spark, uploads, lines, lake).reconciliation.drop("batch_id")
+    planned = run.plan_reconciliation(uploads, lines, history)
+    assert _rows(planned, planned.columns) == _rows(written, planned.columns)

@@ -264,6 +264,23 @@ def ingest(
     )
 
 
+def plan_reconciliation(
+    uploads: DataFrame, lines: DataFrame, current_ledger: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER
+) -> DataFrame:
+    """The per-upload account of an ingest of ``uploads`` into a ledger that
+    holds ``current_ledger``, computed without writing anything: the same
+    steps as ``ingest`` (scan, classify, per-upload duplicates, first delivery,
+    anti-join with the ledger), kept lazy."""
+    checked = validation.header_check(manifest.landing_manifest(uploads), lines)
+    rows = validation.classify(validation.csv_scan_checked(checked, lines))
+    clean = validation.clean_of(rows)
+    duplicates = dedup.duplicate_keys(clean)
+    unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
+    first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
+    appended = ledger.new_rows(first, current_ledger)
+    return reconciliation(checked, rows, duplicates, appended)
+
+
 def import_history(spark: SparkSession, history: DataFrame, lake: Lake) -> DataFrame:
     """Copy an existing ledger into the lake's ledger table, row for row."""
     ledger.write_ledger(history, lake.ledger, mode="errorifexists")

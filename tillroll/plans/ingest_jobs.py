@@ -84,8 +84,12 @@ def ingest_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = ingest_over_history(spark, tables_dir)
-    return result.reconciliation.drop("batch_id")
+    """Per loadable upload: data rows, rejected, duplicated, already loaded and
+    appended by a batch ingest over the existing ledger. A read-only plan; the
+    ingest itself writes the same account to the lake's reconciliation table."""
+    return run.plan_reconciliation(
+        tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir), tables.history(spark, tables_dir)
+    )
 
 
 def _archive_tables(spark: SparkSession, tables_dir: str):
