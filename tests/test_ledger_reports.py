@@ -28,6 +28,8 @@ CASES = [
     (jobs.ledger_duplicate_ids, jobs.LEDGER_DUPLICATE_IDS_SQL),
     (jobs.tax_mismatch, jobs.TAX_MISMATCH_SQL),
     (jobs.sell_share_by_month, jobs.SELL_SHARE_BY_MONTH_SQL),
+    (jobs.ledger_scan, jobs.LEDGER_SCAN_SQL),
+    (jobs.signed_amount, jobs.SIGNED_AMOUNT_SQL),
 ]
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import balance_sum, total_or_zero
+from tillroll.functions.amounts import balance_sum, signed_amount, total_or_zero
 from tillroll.schemas import BUY, LEDGER_COLUMNS, RUNNING_TOTAL, SELL, TOTAL
 
 DEFAULT_DAY = dt.date(2022, 1, 14)
@@ -63,6 +63,14 @@ def product_rows(ledger: DataFrame, product: str = DEFAULT_PRODUCT) -> DataFrame
     return filter_by_product(ledger, product).select(*LEDGER_COLUMNS)
 
 
+def signed_amounts(ledger: DataFrame) -> DataFrame:
+    """Every ledger row with its signed amount: the amount with tax for a sale,
+    its negative for a purchase, 0 for any other category."""
+    return ledger.select(
+        "id", "category", "name", "transaction_date", "amount_inc_tax", signed_amount().alias("signed_amount")
+    )
+
+
 def balance_by_product_date(ledger: DataFrame) -> DataFrame:
     """SELL minus BUY (tax included) per (name, transaction_date)."""
     return ledger.groupBy("name", "transaction_date").agg(balance_sum().alias("balance"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, dedup, manifest, quality, validation
+from tillroll.operators import approx, dedup, ledger, manifest, quality, validation
 from tillroll.sources import tables
 
 
@@ -156,3 +156,20 @@ def quarantine_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.join(names, "upload_id").select(
         "upload_id", "file_name", "business_date", "line_no", "id", "reason"
     )
+
+
+def new_ids_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows an ingest of every upload would append, without writing: the
+    first delivery of each id in arrival order, for ids the existing ledger
+    lacks, with the upload that delivered it."""
+    uploads = tables.uploads(spark, tables_dir)
+    batch = loadable_batch(uploads, tables.lines(spark, tables_dir))
+    first = dedup.first_delivery(batch)
+    new = ledger.new_rows(first, tables.history(spark, tables_dir))
+    return new.select("upload_id", "id", "category", "name", "quantity", "amount_excl_tax", "amount_inc_tax", "transaction_date")
+
+
+def require_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loadable batch passed through the load guard, which fails the job if
+    a row lacks its id or transaction date."""
+    return ledger.guard_keys(transform_batch(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, quality, reports
 from tillroll.sources import tables
+from tillroll.sources.lake import read_ledger
 
 SIGNED = (
     "CASE WHEN category = 'SELL' THEN amount_inc_tax "
@@ -274,6 +275,28 @@ FROM per_product p JOIN per_month m ON p.month = m.month
 """
 
 
+def ledger_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger read by location: every row, the seven ledger columns; a
+    ledger that does not exist yet reads as empty."""
+    return read_ledger(spark, tables.table_path(tables_dir, tables.HISTORY))
+
+
+LEDGER_SCAN_SQL = (
+    "SELECT id, category, name, quantity, amount_excl_tax, amount_inc_tax, transaction_date FROM ledger_history"
+)
+
+
+def signed_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger row's contribution to the SELL minus BUY balance."""
+    return reports.signed_amounts(tables.history(spark, tables_dir))
+
+
+SIGNED_AMOUNT_SQL = f"""
+SELECT id, category, name, transaction_date, amount_inc_tax, CAST({SIGNED} AS DECIMAL(18,2)) AS signed_amount
+FROM ledger_history
+"""
+
+
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.name_variants(tables.history(spark, tables_dir))
 
