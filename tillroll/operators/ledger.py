@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import LEDGER_COLUMNS
 
-# Candidate ids up to this count are broadcast (about 100 bytes each).
-BROADCAST_ID_LIMIT = 2_000_000
+# Candidate ids up to this count are broadcast: about 100 bytes each in the
+# broadcast hash relation, so at most about 100 MB per executor.
+BROADCAST_ID_LIMIT = 1_000_000
 
 
 def new_rows(candidates: DataFrame, ledger: DataFrame, candidate_count: int | None = None) -> DataFrame:
