@@ -43,10 +43,6 @@ def is_missing(field: Column) -> Column:
     return field.isNull() | (field == F.lit("")) | field.isin(*MISSING_TOKENS)
 
 
-def is_number(field: Column) -> Column:
-    return F.coalesce(trim_space(field).rlike(NUMBER_PATTERN), F.lit(False))
-
-
 def has_number_shape(text: Column) -> Column:
     """``text`` (already trimmed) is a plain decimal number."""
     return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))

@@ -1,7 +1,7 @@
-"""Validation of landing uploads: header contract, CSV scan, rejects, casts.
+"""Validation of landing uploads: header check, CSV scan, rejects, casts.
 
 The uploads' text arrives as one row per line. A header row per upload is
-checked against the six-column contract; data lines of good uploads are split
+checked against the six required columns; data lines of good uploads are split
 into fields and bound to the header's names by position, so column order may
 differ per file. Every step is a column expression evaluated in the JVM; the
 only shuffle is the join of data lines with their (much smaller) header table,
@@ -42,7 +42,7 @@ def _position(name: str) -> str:
 
 def header_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per loadable upload of ``manifest``: ``header_ok``,
-    ``column_count`` and the 1-based position of each contract column."""
+    ``column_count`` and the 1-based position of each required column."""
     loadable = manifest.where(F.col("loadable"))
     header_text = strip_carriage_return(strip_byte_order_mark(F.col("line_text")))
     headers = lines.where(F.col("line_no") == 1).select(
@@ -65,6 +65,8 @@ def header_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def schema_contract(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per loadable upload: whether its header names exactly the six required
+    columns (any order), and how many header fields it has."""
     return header_check(landing_manifest(uploads), lines).select(
         "upload_id", "header_ok", "column_count"
     )

@@ -1,7 +1,7 @@
 """Jobs over the landing tables (``upload_files`` and ``landing_lines``).
 
 They expose each validation stage of the ingest on its own - the manifest,
-the header contract, the CSV scan, rejects, typed rows, duplicates and the
+the header check, the CSV scan, rejects, typed rows, duplicates and the
 loadable batch - plus upload monitoring reports. The ``*_SQL`` constants are
 the same results in plain SQL (DuckDB dialect) for the tests.
 """
