@@ -211,3 +211,12 @@ def test_read_only_reconciliation_equals_the_ingest_account(spark, inputs, lake)
     written = run.ingest(spark, uploads, lines, lake).reconciliation.drop("batch_id")
     planned = run.plan_reconciliation(uploads, lines, history)
     assert _rows(planned, planned.columns) == _rows(written, planned.columns)
+
+
+def test_empty_batch_leaves_the_ledger_unchanged(spark, inputs, lake):
+    uploads, lines, history = inputs
+    run.import_history(spark, history, lake)
+    result = run.ingest(spark, uploads.limit(0), lines.limit(0), lake)
+    assert result.appended.count() == 0
+    assert result.reconciliation.count() == 0
+    assert _rows(read_ledger(spark, lake.ledger), LEDGER_SCHEMA.names) == _rows(history, LEDGER_SCHEMA.names)

@@ -103,7 +103,7 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     loss of executors, unlike a cache."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
         _write(df, path, mode="overwrite")
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(*steps) -> None:
@@ -230,12 +230,13 @@ def ingest(
     duplicates = dedup.duplicate_keys(clean)
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
-    appended_path = f"{work_dir}/appended"
+    staged = {}
 
     def stage_appended() -> None:
         # The clean row count bounds the number of candidate ids.
         candidates = clean.count()
-        stage(spark, ledger.new_rows(first, ledger_table(spark, lake), candidate_count=candidates), appended_path)
+        new = ledger.new_rows(first, ledger_table(spark, lake), candidate_count=candidates)
+        staged["appended"] = stage(spark, new, f"{work_dir}/appended")
 
     # The side outputs and the rows to append depend only on the staged rows,
     # so they run as concurrent Spark jobs; each is an independent write.
@@ -245,7 +246,7 @@ def ingest(
         lambda: write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS),
         stage_appended,
     )
-    appended = spark.read.parquet(appended_path)
+    appended = staged["appended"]
 
     # Rows of a retried run may already have landed; append only the rest.
     still_new = ledger.new_rows(appended, ledger_table(spark, lake))
@@ -256,11 +257,12 @@ def ingest(
     )
     write_partitioned(recon, lake.reconciliation, ["batch_id"])
     checked.unpersist()
+    written = spark.read.schema(recon.schema).parquet(lake.reconciliation)
     return IngestResult(
         lake=lake,
         work_dir=work_dir,
         appended=appended,
-        reconciliation=spark.read.parquet(lake.reconciliation).where(F.col("batch_id") == batch_id),
+        reconciliation=written.where(F.col("batch_id") == batch_id),
     )
 
 
