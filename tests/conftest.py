@@ -1,20 +1,10 @@
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="tillroll-test-")
@@ -35,36 +25,3 @@ def spark(scratch):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
-
-
-def duck(scale: str = "sf0.001"):
-    """A DuckDB connection with every Parquet table of ``scale`` as a view."""
-    con = duckdb.connect()
-    folder = tables_dir(scale)
-    for entry in sorted(os.listdir(folder)):
-        if entry.endswith(".parquet"):
-            name = entry[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{entry}')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, Decimal):
-        return format(value.normalize(), "f") if value == value else str(value)
-    if isinstance(value, float):
-        return round(value, 9)
-    return value
-
-
-def rows_of_spark(df):
-    return sorted(
-        (tuple(normalise(v) for v in row) for row in df.collect()),
-        key=lambda r: tuple((x is None, str(x)) for x in r),
-    )
-
-
-def rows_of_duck(con, sql):
-    return sorted(
-        (tuple(normalise(v) for v in row) for row in con.execute(sql).fetchall()),
-        key=lambda r: tuple((x is None, str(x)) for x in r),
-    )

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 import model
-from conftest import tables_dir
+from tablecheck import tables_dir
 from tillroll.plans import ingest as run
 from tillroll.plans import ingest_jobs
 from tillroll.schemas import LEDGER_SCHEMA, LINE_SCHEMA, UPLOAD_SCHEMA

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, rows_of_duck, rows_of_spark, tables_dir
+from tablecheck import duck, rows_of_duck, rows_of_spark, tables_dir
 from tillroll.plans import ledger_reports as jobs
 
 CASES = [

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import tables_dir
+from tablecheck import tables_dir
 from tillroll.operators import approx, reports
 from tillroll.plans import ledger_reports
 from tillroll.schemas import LEDGER_SCHEMA
