@@ -6,15 +6,16 @@ One run takes a set of uploads (their metadata and their lines) and
 2. classifies every row (reject reason or typed values) and stages the result
    once as Parquet in the lake, cutting the lineage so that later steps and
    executor retries read the parsed rows instead of re-parsing the text;
-3. writes the rejects to the quarantine table;
-4. archives the bytes and the clean rows of the latest upload of every file
-   name, one partition per file, replacing an older upload of the same name;
-5. drops ids repeated within an upload, dates and renames the rest, keeps the
-   first delivery of each id in arrival order, and removes ids the ledger
-   already holds;
-6. stages the rows to append *before* appending them (a later read would see
-   the grown ledger) and appends them, partitioned by transaction date;
-7. writes a per-upload account of rejected, duplicated, already loaded and
+3. then, as concurrent Spark jobs over the staged rows:
+   * writes the rejects to the quarantine table;
+   * archives the bytes and the clean rows of the latest upload of every file
+     name, one partition per file, replacing an older upload of the same name;
+   * drops ids repeated within an upload, dates and renames the rest, keeps
+     the first delivery of each id in arrival order, removes ids the ledger
+     already holds, and stages the rows to append (a later read would see the
+     grown ledger);
+4. appends the staged rows to the ledger, partitioned by transaction date;
+5. writes a per-upload account of rejected, duplicated, already loaded and
    appended rows.
 
 Re-running over the same uploads appends nothing: every id it would add is
