@@ -68,17 +68,51 @@ def upload_lag_hours(uploads: DataFrame) -> DataFrame:
     return loadable_uploads(uploads).withColumn("lag_hours", micros.cast("double") / F.lit(3.6e9))
 
 
+def previous_upload_of_name(uploads: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each upload with ``previous_upload_id``: the latest earlier upload (in
+    arrival order) with the same file name, or NULL.
+
+    A window partitioned by name would put every upload of a much-reused name
+    in one task. Instead the uploads are range-partitioned by (name, arrival),
+    which splits a large name over several tasks; ``lag`` runs inside each
+    range, and the first row of a range takes the last row of the nearest
+    non-empty range before it. That boundary table has one row per range, so
+    broadcasting it is bounded by the partition count."""
+    keys = ["file_name", *ARRIVAL_ORDER]
+    spark = uploads.sparkSession
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        uploads.select(*keys)
+        .repartitionByRange(count, *keys)
+        .withColumn("part", F.spark_partition_id())
+    )
+    in_range = Window.partitionBy("part").orderBy(*keys)
+    local = ranged.select(
+        *keys,
+        "part",
+        F.lag("file_name").over(in_range).alias("lag_name"),
+        F.lag("upload_id").over(in_range).alias("lag_id"),
+    )
+    last_of_range = ranged.groupBy("part").agg(F.max(F.struct(*keys)).alias("last"))
+    before = last_of_range.select(
+        "part", F.lag("last").over(Window.orderBy("part")).alias("before")
+    )
+    joined = local.join(F.broadcast(before), "part", "left")
+    same_as_lag = F.when(F.col("lag_name") == F.col("file_name"), F.col("lag_id"))
+    same_as_before = F.when(F.col("before.file_name") == F.col("file_name"), F.col("before.upload_id"))
+    previous = F.when(F.col("lag_name").isNotNull(), same_as_lag).otherwise(same_as_before)
+    return joined.select("upload_id", "file_name", "uploaded_at", previous.alias("previous_upload_id"))
+
+
 def replaced_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Uploads that reuse the name of an earlier upload, whether the bytes match.
 
-    The previous upload of a name comes from ``lag`` over the upload metadata
-    (one row per upload). The byte comparison joins the two uploads' lines on
-    (upload, line number) - a unique key, so a large file spreads evenly - and
-    counts lines that differ or exist on one side only."""
-    by_name = Window.partitionBy("file_name").orderBy(*ARRIVAL_ORDER)
+    The previous upload of a name comes from ``previous_upload_of_name``. The
+    byte comparison joins the two uploads' lines on (upload, line number) - a
+    unique key, so a large file spreads evenly - and counts lines that differ
+    or exist on one side only."""
     pairs = (
-        uploads.select("upload_id", "file_name", "uploaded_at")
-        .withColumn("previous_upload_id", F.lag("upload_id").over(by_name))
+        previous_upload_of_name(uploads)
         .where(F.col("previous_upload_id").isNotNull())
         .select("upload_id", "file_name", "previous_upload_id")
     )
