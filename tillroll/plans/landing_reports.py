@@ -15,6 +15,7 @@ from tillroll.sources import tables
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload with its business date, CSV suffix test and loadability."""
     return manifest.landing_manifest(tables.uploads(spark, tables_dir))
 
 
@@ -39,6 +40,7 @@ LANDING_MANIFEST_SQL = MANIFEST_SQL
 
 
 def late_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadable uploads that arrived two or more days after their business date."""
     return manifest.late_uploads(tables.uploads(spark, tables_dir))
 
 
@@ -51,6 +53,7 @@ FROM m WHERE loadable AND CAST(uploaded_at AS DATE) - business_date >= 2
 
 
 def uploads_per_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date: uploads, late uploads and distinct names."""
     return manifest.uploads_per_business_day(tables.uploads(spark, tables_dir))
 
 
@@ -64,10 +67,12 @@ FROM m WHERE loadable GROUP BY business_date
 
 
 def approx_upload_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile of upload delay in hours."""
     return approx.approx_upload_lag_quantiles(tables.uploads(spark, tables_dir))
 
 
 def replaced_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads reusing an earlier upload's name, and whether the bytes are the same."""
     return manifest.replaced_uploads(
         tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir)
     )
@@ -91,26 +96,32 @@ FROM replaced r LEFT JOIN diff ON diff.upload_id = r.upload_id
 
 
 def schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loadable upload: whether the header holds exactly the six columns."""
     return validation.schema_contract(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of well-formed uploads split into the six named text fields."""
     return validation.csv_scan(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned rows that fail a rule, with the first failing reason."""
     return validation.reject_rows(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned rows that pass, cast to the clean transaction types."""
     return validation.coerce_types(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows and affected uploads per reason."""
     return validation.reject_reason_summary(reject_rows(spark, tables_dir))
 
 
 def drop_duplicated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every copy of an id repeated within one upload, with the copy count."""
     return dedup.duplicated_rows(coerce_types(spark, tables_dir))
 
 
@@ -123,6 +134,7 @@ def loadable_batch(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loadable upload's batch: validated, cast, deduplicated, dated and renamed."""
     batch = loadable_batch(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
     return batch.select(
         "upload_id",
@@ -137,12 +149,14 @@ def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_ids_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming rows whose id is already in the ledger, and whether values match."""
     return quality.history_ids_redelivered(
         transform_batch(spark, tables_dir), tables.history(spark, tables_dir)
     )
 
 
 def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered with differing values across uploads and the ledger."""
     return quality.conflicting_ids(transform_batch(spark, tables_dir), tables.history(spark, tables_dir))
 
 

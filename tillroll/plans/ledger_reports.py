@@ -21,6 +21,7 @@ SIGNED = (
 
 
 def count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All ledger rows, repeated rows and ids included."""
     return reports.count_all(tables.history(spark, tables_dir))
 
 
@@ -28,6 +29,7 @@ COUNT_ALL_SQL = "SELECT count(*) AS transaction_count FROM ledger_history"
 
 
 def count_by_date(spark: SparkSession, tables_dir: str, day=reports.DEFAULT_DAY) -> DataFrame:
+    """Ledger rows on one date (2022-01-14 by default); 0 when none."""
     return reports.count_by_date(tables.history(spark, tables_dir), day)
 
 
@@ -38,6 +40,7 @@ COUNT_BY_DATE_SQL = (
 
 
 def sum_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amount_inc_tax over every row and category, signs as stored; 0 when empty."""
     return reports.sum_amount(tables.history(spark, tables_dir))
 
 
@@ -48,6 +51,7 @@ SUM_AMOUNT_SQL = (
 
 
 def sum_sell_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amount_inc_tax over rows whose category is exactly 'SELL'; 0 when none."""
     return reports.sum_sell_amount(tables.history(spark, tables_dir))
 
 
@@ -58,6 +62,7 @@ SUM_SELL_AMOUNT_SQL = (
 
 
 def balance_by_date(spark: SparkSession, tables_dir: str, product=reports.DEFAULT_PRODUCT) -> DataFrame:
+    """For one product (exact name), SELL minus BUY tax included per date, in date order."""
     return reports.balance_by_date(tables.history(spark, tables_dir), product)
 
 
@@ -69,6 +74,7 @@ GROUP BY transaction_date ORDER BY transaction_date
 
 
 def cumulated_balance(spark: SparkSession, tables_dir: str, product=reports.DEFAULT_PRODUCT) -> DataFrame:
+    """For one product, the daily balance and its running total, in date order."""
     return reports.cumulated_balance(tables.history(spark, tables_dir), product)
 
 
@@ -84,6 +90,7 @@ FROM daily ORDER BY transaction_date
 
 
 def ledger_day_extract(spark: SparkSession, tables_dir: str, day=reports.DEFAULT_DAY) -> DataFrame:
+    """Every ledger row of one date, verbatim."""
     return reports.ledger_day_extract(tables.history(spark, tables_dir), day)
 
 
@@ -94,6 +101,7 @@ LEDGER_DAY_EXTRACT_SQL = (
 
 
 def product_rows(spark: SparkSession, tables_dir: str, product=reports.DEFAULT_PRODUCT) -> DataFrame:
+    """Every ledger row of one product (exact name), verbatim."""
     return reports.product_rows(tables.history(spark, tables_dir), product)
 
 
@@ -104,6 +112,7 @@ PRODUCT_ROWS_SQL = (
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows per transaction date."""
     return reports.daily_counts(tables.history(spark, tables_dir))
 
 
@@ -114,6 +123,7 @@ DAILY_COUNTS_SQL = (
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: total amount with tax, and the SELL and BUY totals."""
     return reports.daily_totals(tables.history(spark, tables_dir))
 
 
@@ -127,6 +137,7 @@ FROM ledger_history GROUP BY transaction_date
 
 
 def balance_by_product_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SELL minus BUY tax included for every (product, date)."""
     return reports.balance_by_product_date(tables.history(spark, tables_dir))
 
 
@@ -137,6 +148,7 @@ FROM ledger_history GROUP BY name, transaction_date
 
 
 def cumulated_balance_all_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily balance and running total for every product."""
     return reports.cumulated_balance_all_products(tables.history(spark, tables_dir))
 
 
@@ -152,6 +164,7 @@ FROM daily
 
 
 def monthly_balance_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SELL minus BUY tax included per product and calendar month."""
     return reports.monthly_balance_by_product(tables.history(spark, tables_dir))
 
 
@@ -163,6 +176,7 @@ FROM ledger_history GROUP BY name, month
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and total amount per category text as stored."""
     return reports.category_totals(tables.history(spark, tables_dir))
 
 
@@ -174,6 +188,7 @@ FROM ledger_history GROUP BY category
 
 
 def top_products_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest overall balance, ranked."""
     return reports.top_products_by_balance(tables.history(spark, tables_dir))
 
 
@@ -186,6 +201,7 @@ FROM per_name WHERE balance IS NOT NULL ORDER BY balance DESC, name ASC LIMIT 10
 
 
 def cumulated_balance_as_of(spark: SparkSession, tables_dir: str, day=reports.DEFAULT_DAY) -> DataFrame:
+    """Per product, the balance of all rows up to a date and the last date."""
     return reports.cumulated_balance_as_of(tables.history(spark, tables_dir), day)
 
 
@@ -196,6 +212,7 @@ FROM ledger_history WHERE transaction_date <= DATE '2022-01-14' GROUP BY name
 
 
 def product_first_last_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: first and last date, rows and active days."""
     return reports.product_first_last_dates(tables.history(spark, tables_dir))
 
 
@@ -207,6 +224,7 @@ FROM ledger_history GROUP BY name
 
 
 def missing_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days between the first and last ledger date without rows."""
     return reports.missing_business_days(tables.history(spark, tables_dir))
 
 
@@ -220,6 +238,7 @@ WHERE missing_date NOT IN (SELECT transaction_date FROM ledger_history WHERE tra
 
 
 def null_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a missing amount, counted per date and category."""
     return reports.null_amount_rows(tables.history(spark, tables_dir))
 
 
@@ -233,6 +252,7 @@ GROUP BY transaction_date, category
 
 
 def ledger_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids stored more than once, with their number of distinct versions."""
     return quality.ledger_duplicate_ids(tables.history(spark, tables_dir))
 
 
@@ -246,6 +266,7 @@ FROM versions GROUP BY id HAVING sum(copies) >= 2
 
 
 def tax_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose amount with tax is not the amount without tax plus 20%."""
     return quality.tax_mismatch(tables.history(spark, tables_dir))
 
 
@@ -298,20 +319,25 @@ FROM ledger_history
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names that differ only in case, spacing or Unicode form."""
     return quality.name_variants(tables.history(spark, tables_dir))
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct ids (HyperLogLog++, 1% deviation)."""
     return approx.approx_distinct_ids(tables.history(spark, tables_dir))
 
 
 def approx_distinct_ids_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids per date."""
     return approx.approx_distinct_ids_by_date(tables.history(spark, tables_dir))
 
 
 def approx_amount_quantiles_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of amount with tax per product."""
     return approx.approx_amount_quantiles_by_product(tables.history(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of the rows, with approximate counts."""
     return approx.approx_top_products(tables.history(spark, tables_dir))
