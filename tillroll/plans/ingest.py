@@ -232,12 +232,16 @@ def ingest(
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
     staged = {}
+    appended_path = f"{work_dir}/appended"
+    # A decision staged by an earlier attempt of this batch may already be
+    # partly in the ledger; a decision made now is checked against it already.
+    resumed = path_exists(spark, f"{appended_path}/_SUCCESS")
 
     def stage_appended() -> None:
         # The clean row count bounds the number of candidate ids.
         candidates = clean.count()
         new = ledger.new_rows(first, ledger_table(spark, lake), candidate_count=candidates)
-        staged["appended"] = stage(spark, new, f"{work_dir}/appended")
+        staged["appended"] = stage(spark, new, appended_path)
 
     # The side outputs and the rows to append depend only on the staged rows,
     # so they run as concurrent Spark jobs; each is an independent write.
@@ -249,9 +253,11 @@ def ingest(
     )
     appended = staged["appended"]
 
-    # Rows of a retried run may already have landed; append only the rest.
-    still_new = ledger.new_rows(appended, ledger_table(spark, lake))
-    ledger.write_ledger(still_new, lake.ledger, mode="append")
+    if resumed:
+        # Rows of the earlier attempt may already have landed; append the rest.
+        ledger.write_ledger(ledger.new_rows(appended, ledger_table(spark, lake)), lake.ledger, mode="append")
+    else:
+        ledger.write_ledger(appended, lake.ledger, mode="append")
 
     recon = reconciliation(checked, rows, duplicates, appended).withColumn(
         "batch_id", F.lit(batch_id)
