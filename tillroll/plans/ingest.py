@@ -274,19 +274,27 @@ def ingest(
 
 
 def plan_reconciliation(
-    uploads: DataFrame, lines: DataFrame, current_ledger: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER
+    uploads: DataFrame,
+    lines: DataFrame,
+    current_ledger: DataFrame,
+    order: tuple[str, ...] = ARRIVAL_ORDER,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The per-upload account of an ingest of ``uploads`` into a ledger that
-    holds ``current_ledger``, computed without writing anything: the same
-    steps as ``ingest`` (scan, classify, per-upload duplicates, first delivery,
-    anti-join with the ledger), kept lazy."""
+    holds ``current_ledger``, without changing the ledger or any output: the
+    same steps as ``ingest`` (scan, classify, per-upload duplicates, first
+    delivery, anti-join with the ledger). With ``work_dir`` the parsed rows
+    are staged there once, so the later steps read them instead of parsing
+    the text again."""
     checked = validation.header_check(manifest.landing_manifest(uploads), lines)
     rows = validation.classify(validation.csv_scan_checked(checked, lines))
+    if work_dir:
+        rows = stage(uploads.sparkSession, rows, f"{work_dir}/rows")
     clean = validation.clean_of(rows)
     duplicates = dedup.duplicate_keys(clean)
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
-    appended = ledger.new_rows(first, current_ledger)
+    appended = ledger.new_rows(first, current_ledger, candidate_count=clean.count() if work_dir else None)
     return reconciliation(checked, rows, duplicates, appended)
 
 

@@ -14,7 +14,7 @@ from tillroll.operators import manifest, reports, validation
 from tillroll.plans import ingest as run
 from tillroll.schemas import LEDGER_COLUMNS
 from tillroll.sources import tables
-from tillroll.sources.lake import Lake, ledger_table
+from tillroll.sources.lake import Lake, fresh_folder, ledger_table
 
 ARCHIVE_COLUMNS = ("year", "month", "day", "file_name", "upload_id", "content")
 CLEAN_SINK_COLUMNS = (
@@ -88,7 +88,10 @@ def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended by a batch ingest over the existing ledger. A read-only plan; the
     ingest itself writes the same account to the lake's reconciliation table."""
     return run.plan_reconciliation(
-        tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir), tables.history(spark, tables_dir)
+        tables.uploads(spark, tables_dir),
+        tables.lines(spark, tables_dir),
+        tables.history(spark, tables_dir),
+        work_dir=fresh_folder(spark, "reconciliation"),
     )
 
 
