@@ -220,3 +220,11 @@ def test_empty_batch_leaves_the_ledger_unchanged(spark, inputs, lake):
     assert result.appended.count() == 0
     assert result.reconciliation.count() == 0
     assert _rows(read_ledger(spark, lake.ledger), LEDGER_SCHEMA.names) == _rows(history, LEDGER_SCHEMA.names)
+
+
+def test_staged_reconciliation_equals_the_ingest_account(spark, inputs, lake, scratch):
+    uploads, lines, history = inputs
+    run.import_history(spark, history, lake)
+    written = run.ingest(spark, uploads, lines, lake).reconciliation.drop("batch_id")
+    staged = run.plan_reconciliation(uploads, lines, history, work_dir=os.path.join(scratch, f"rec-{uuid.uuid4().hex}"))
+    assert _rows(staged, staged.columns) == _rows(written, staged.columns)
