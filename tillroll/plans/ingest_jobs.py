@@ -127,20 +127,24 @@ def _ledger_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_date_after_ingest(spark: SparkSession, tables_dir: str, day=reports.DEFAULT_DAY) -> DataFrame:
+    """Ledger rows on one date (2022-01-14 by default) after the ingest, late files included."""
     return reports.count_by_date(_ledger_after_ingest(spark, tables_dir), day)
 
 
 def sum_sell_amount_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount with tax of 'SELL' rows in the ledger after the ingest."""
     return reports.sum_sell_amount(_ledger_after_ingest(spark, tables_dir))
 
 
 def cumulated_balance_after_ingest(
     spark: SparkSession, tables_dir: str, product: str = reports.DEFAULT_PRODUCT
 ) -> DataFrame:
+    """Daily balance and running total of one product in the ledger after the ingest."""
     return reports.cumulated_balance(_ledger_after_ingest(spark, tables_dir), product)
 
 
 def daily_counts_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows per date after the ingest."""
     return reports.daily_counts(_ledger_after_ingest(spark, tables_dir))
 
 

@@ -51,24 +51,29 @@ def _ledger_report(spark: SparkSession, tables_dir: str, report: ls.StreamReport
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per date, kept up to date by a streaming aggregation over ledger rows."""
     return ls.read_report(spark, ls.DAILY_COUNTS, _ledger_report(spark, tables_dir, ls.DAILY_COUNTS))
 
 
 def stream_balance_by_product_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance per product and date, kept up to date as ledger rows stream in."""
     sink = _ledger_report(spark, tables_dir, ls.PRODUCT_DAILY_BALANCE)
     return ls.read_report(spark, ls.PRODUCT_DAILY_BALANCE, sink)
 
 
 def stream_cumulated_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily balances maintained by the stream, with running totals per product."""
     sink = _ledger_report(spark, tables_dir, ls.PRODUCT_DAILY_BALANCE)
     return ls.read_cumulated_balance(spark, sink)
 
 
 def stream_sell_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of 'SELL' amounts with tax over streamed ledger rows."""
     return ls.read_sell_total(spark, _ledger_report(spark, tables_dir, ls.SELL_TOTAL))
 
 
 def stream_late_upload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for uploads landing two or more days after their business date."""
     root = Lake.fresh(spark, "stream-late-uploads").root
     query = us.start_late_upload_alerts(
         spark, _uploads(spark, tables_dir), f"{root}/alerts", f"{root}/_checkpoint"
@@ -78,6 +83,7 @@ def stream_late_upload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload with a good header: data rows and rejects, counted as uploads stream in."""
     lake = Lake.fresh(spark, "stream-rejects")
     query = us.start_reject_monitor(spark, _uploads(spark, tables_dir), tables.lines(spark, tables_dir), lake)
     us.run_to_end(spark, query)
