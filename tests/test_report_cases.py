@@ -16,6 +16,7 @@ P = "Amazon Echo Dot"
 
 
 def ledger(spark, rows):
+    # Rows made up for the test: ids are generated, amounts are invented.
     full = [(f"t{i}", c, n, 1, None if a is None else Decimal(a), None if a is None else Decimal(a), d) for i, (c, n, a, d) in enumerate(rows)]
     return spark.createDataFrame(full, LEDGER_SCHEMA)
 
