@@ -99,9 +99,11 @@ def run_report(
     sink_path: str,
     checkpoint: str,
     available_now: bool = True,
+    interval: str = "1 minute",
 ):
     """Start the streaming aggregation; with ``available_now`` it processes
-    everything present and stops. Returns the ``StreamingQuery``."""
+    everything present and stops, otherwise it runs every ``interval``.
+    Returns the ``StreamingQuery``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, batch_id, sink_path)
@@ -112,7 +114,7 @@ def run_report(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
