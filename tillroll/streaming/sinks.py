@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.sources.lake import path_exists
 
@@ -31,7 +32,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list
     so that an empty sink still reads with the right types."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    versions = spark.read.schema(with_batch).parquet(path)
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("v")
     grouped = versions.groupBy(*keys).agg(newest) if keys else versions.agg(newest)
     return grouped.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
