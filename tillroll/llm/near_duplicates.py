@@ -14,9 +14,10 @@ two texts are linked when their sets have a Jaccard similarity of at least
   blocks of each, in any common order, there is one that both have. Only these
   are joined. The order puts rare blocks first, so a passage that many texts
   share does not bring them together.
-* Texts that share a block meet its smallest text first, and those links give
-  groups. Then only texts of different groups that still share a block are
-  compared, so a large group of copies never makes pairs within itself.
+* Texts that share a block are first compared with one of them, its hub, and
+  those links give groups. Then only texts of different groups that still share
+  a block are compared, so a group of copies makes no pairs within itself.
+* Sizes and whole sketches rule out most pairs before any text is fetched.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -94,9 +95,24 @@ def block_keys(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """The sketch itself, with two to four bits for each shingle of the text."""
+    width = max(6, len(found).bit_length() + 1)
+    return np.bincount((found >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width).astype(np.uint8) & 1
+
+
+def too_far_apart(sizes: tuple[int, int], sketches: tuple[bytes, bytes]) -> bool:
+    """Whether two sketches alone show that their texts are not similar."""
+    one, other = sorted((np.unpackbits(np.frombuffer(x, np.uint8)) for x in sketches), key=len)
+    while len(other) > len(one):  # two bits side by side make one of the shorter sketch
+        other = other[::2] ^ other[1::2]
+    return np.count_nonzero(one != other) * (1 + SIMILARITY) > sum(sizes) * (1 - SIMILARITY)
+
+
 def _sketch(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, twin, keys) for each row. Of equal sets in a batch
-    only the one with the smallest id, the others' ``twin``, has keys."""
+    """(doc_id, n_shingles, twin, keys, bits) for each row. Of equal sets in a
+    batch only the one with the smallest id, the others' ``twin``, has keys and
+    bits."""
     sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     def compute(batch: pa.RecordBatch) -> list:
@@ -108,16 +124,41 @@ def _sketch(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             sizes.append(len(found))
             names.append(name)
             if doc_id is not None and len(found) and (name not in sets or doc_id < sets[name][0]):
-                sets[name] = (doc_id, sets[name][1] if name in sets else block_keys(found, sent.value).view(np.int64))
+                sets[name] = (doc_id, *(
+                    sets[name][1:] if name in sets
+                    else (block_keys(found, sent.value).view(np.int64), np.packbits(parity_bits(found)).tobytes())
+                ))
         twins = [sets[name][0] if size and doc_id is not None else doc_id for doc_id, name, size in zip(ids, names, sizes, strict=True)]
-        given, keys = set(), []
+        given, keys, bits = set(), [], []
         for doc_id, twin, name, size in zip(ids, twins, names, sizes, strict=True):
             first = size and doc_id is not None and doc_id == twin and name not in given
             given |= {name} if first else set()
             keys.append(sets[name][1] if first else None)
-        return [sizes, twins, keys]
+            bits.append(sets[name][2] if first else None)
+        return [sizes, twins, keys, bits]
+
+    return add_columns(docs, "n_shingles long, twin long, keys array<long>, bits binary", compute).select(
+        "doc_id", "n_shingles", "twin", "keys", "bits"
+    )
+
+
+def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs(u, v)`` that may be similar by their sizes and sketches."""
+    for side in ("u", "v"):
+        own = nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
+        pairs = pairs.join(own, side)
+
+    def compute(batch: pa.RecordBatch) -> list:
+        columns = [batch.column(name).to_pylist() for name in ("n_u", "n_v", "bits_u", "bits_v")]
+        return [[not too_far_apart((a, b), (x, y)) for a, b, x, y in zip(*columns, strict=True)]]
 
-    return add_columns(docs, "n_shingles long, twin long, keys array<long>", compute).select("doc_id", "n_shingles", "twin", "keys")
+    near = pairs.where(_sizes_fit("n_u", "n_v"))
+    return add_columns(near, "close boolean", compute).where("close").select("u", "v").distinct()
+
+
+def _sizes_fit(one: str, other: str) -> Column:
+    part, whole = SIMILARITY.as_integer_ratio()
+    return F.least(one, other) * whole >= F.greatest(one, other) * part
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -142,6 +183,16 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return checked.where("linked").select("u", "v").distinct()
 
 
+def _between_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of keys under which different groups meet, with their group."""
+    groups = stage(components(links), "groups")
+    placed = members.join(groups, "node", "left").select(
+        "key", "node", "n", "hub", F.coalesce("component", "node").alias("component")
+    )
+    mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return stage(placed.join(mixed.where("a < b").select("key"), "key", "left_semi"), "between-groups")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs(doc_id, text)``.
 
@@ -156,23 +207,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     meeting = stage(join_edges(stage(shared_keys(keyed), "runs")), "meeting")
 
-    first = meeting.where("node != hub").select(F.col("hub").alias("u"), F.col("node").alias("v")).distinct()
-    links = stage(_linked(first, docs), "hub-links")
-    groups = stage(components(links), "hub-groups")
-
-    # Keys under which texts of different groups meet.
-    placed = meeting.join(groups, "node", "left").select(
-        "key", "node", "hub", F.coalesce("component", "node").alias("component")
+    # A text whose blocks nearly all have partners is the likely origin of its
+    # group. It becomes the hub of its keys, and copies that are not similar to
+    # each other still come together through it.
+    nodes = sketches.where("keys is not null").select(
+        F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.size("keys").alias("sent"), "bits"
     )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    placed = stage(placed.join(mixed.where("a < b").select("key"), "key", "left_semi"), "between-groups")
+    central = meeting.groupBy("node").agg(F.count("*").alias("met")).join(nodes, "node").select(
+        "node", "n", (F.col("met") / F.col("sent")).alias("shared")
+    )
+    members = stage(meeting.select("key", "node").distinct().join(central, "node"), "members")
+    hubs = members.groupBy("key").agg(F.max(F.struct("shared", -F.col("node"))).alias("top"))
+    hubs = hubs.select("key", (-F.col("top.col2")).alias("hub"))
+    members = stage(members.join(hubs, "key").select("key", "node", "n", "hub"), "hubs")
+    first = members.where("node != hub").select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v"))
+    links = stage(_linked(_close(first.distinct(), nodes), docs), "hub-links")
+    placed = _between_groups(members, links)
+
+    # Whatever still meets under a key and is in different groups.
     met = placed.select("key", "component").distinct()
     sides = met.withColumnRenamed("component", "cu").join(met.withColumnRenamed("component", "cv"), "key").where("cu < cv")
-    one = placed.select("key", F.col("component").alias("cu"), F.col("node").alias("u"), "hub")
-    other = placed.select("key", F.col("component").alias("cv"), F.col("node").alias("v"))
-    rest = sides.join(one, ["key", "cu"]).join(other, ["key", "cv"]).where("u != hub and v != hub")
+    one = placed.select("key", F.col("component").alias("cu"), F.col("node").alias("u"), F.col("n").alias("nu"), "hub")
+    other = placed.select("key", F.col("component").alias("cv"), F.col("node").alias("v"), F.col("n").alias("nv"))
+    rest = sides.join(one, ["key", "cu"]).join(other, ["key", "cv"]).where("u != hub and v != hub").where(_sizes_fit("nu", "nv"))
     rest = rest.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    more = _linked(rest, docs)
+    more = stage(_linked(stage(_close(rest, nodes), "close"), docs), "more-links")
 
     twins = sketches.where("twin != doc_id").select(F.col("twin").alias("u"), F.col("doc_id").alias("v"))
     found = components(links.unionByName(more).unionByName(twins))
