@@ -15,6 +15,7 @@ counts, whatever the size of the corpus.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -27,24 +28,50 @@ from tillroll.llm.batches import add_columns, stage, utf8
 
 WINDOW = 2048
 END = 1  # the id behind each document
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+# Marks behind an ASCII letter or digit; an apostrophe may belong to the word.
+_MARKS = re.compile(rb"(?<=[a-z0-9])[!-&(-/:-@\[-`{-~]+")
 _tokenizers: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Parts that the tokenizer treats one by one: it cuts at white space and
+    between a letter or digit and a mark, and has no upper case."""
+    text = text.lower()
+    return (text if b"<|" in text else _MARKS.sub(rb" \g<0>", text)).split()  # <|...|> may be one token
+
+
+def _tokenized(words: list[bytes], tokenizer: Tokenizer) -> dict[bytes, bytes]:
+    """The ids of each word. They go through the tokenizer as lists with a bar
+    between two words, which costs less than a call for each."""
+    alone = [[word] for word in words if b"|" in word]
+    plain = [word for word in words if b"|" not in word]
+    lists = alone + [plain[i : i + 500] for i in range(0, len(plain), 500)]
+    bar = tokenizer.encode("|", add_special_tokens=False).ids[0]
+    known = {}
+    texts = [b" | ".join(each).decode() for each in lists]
+    for each, found in zip(lists, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        ids = np.array(found.ids, "<u4")
+        data = ids.tobytes()
+        bars = np.flatnonzero(ids == bar).tolist() if len(each) > 1 else []
+        for word, first, end in zip(each, [-1, *bars], [*bars, len(ids)], strict=True):
+            known[word] = data[4 * first + 4 : 4 * end]
+    return known
+
+
 def token_bytes(text: bytes, path: str) -> bytes:
-    """The text's ids and the end id, four bytes each, for a tokenizer that
-    never joins words over white space: each word is then tokenized once."""
+    """The text's ids and the end id, four bytes each. Each distinct word is
+    tokenized once, as most words of a text are common ones."""
     if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel part
         _tokenizers[path] = (Tokenizer.from_file(path), {})
     tokenizer, known = _tokenizers[path]
-    words = text.split()
+    words = _words(text)
     if new := list(set(words).difference(known)):
         if len(known) > CACHED_WORDS:
             known.clear()
             new = list(set(words))
-        for word, found in zip(new, tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update(_tokenized(new, tokenizer))
     return b"".join(map(known.__getitem__, words)) + END.to_bytes(4, "little")
 
 
