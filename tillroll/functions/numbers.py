@@ -61,11 +61,12 @@ def quantity_of(text: Column) -> Column:
 
 def amount_of(text: Column) -> Column:
     """Amount of a trimmed, well-shaped number, rounded to cents with halves
-    away from zero, as DECIMAL(38,2); NULL when too large to parse. Small
-    values keep 30 fractional digits before rounding, large ones 18."""
-    fine = F.round(text.try_cast("decimal(38,30)"), 2).cast("decimal(38,2)")
-    coarse = F.round(text.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)")
-    return F.coalesce(fine, coarse)
+    away from zero, as DECIMAL(38,2); NULL when too large to parse. The third
+    decimal alone decides, so further ones are cut off, not rounded first."""
+    exact = F.regexp_extract(text, r"^([+-]?[0-9]*\.?[0-9]{0,3})", 1).try_cast("decimal(38,3)")
+    scientific = text.try_cast("decimal(38,18)")
+    amount = F.when(text.contains("e") | text.contains("E"), F.round(scientific, 2).cast("decimal(38,2)"))
+    return amount.otherwise(F.round(exact, 2).cast("decimal(38,2)"))
 
 
 def quantity_value(field: Column) -> Column:

@@ -206,17 +206,21 @@ def ingest(
     lake: Lake,
     *,
     order: tuple[str, ...] = ARRIVAL_ORDER,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     work_dir: str | None = None,
 ) -> IngestResult:
     """Run the ingest over ``uploads`` and their ``lines`` into ``lake``.
 
     ``order`` names the columns that define arrival order (first delivery of
     an id wins). ``batch_id`` keys the quarantine and reconciliation
-    partitions, so a retried batch replaces its own output. ``work_dir``
+    partitions, so a retried batch replaces its own output; by default it
+    follows from the set of uploads, so a replay replaces its own output too
+    and runs over other uploads leave it alone. ``work_dir``
     holds the staged tables; a retry that passes the same folder reuses the
     decisions already staged there."""
     work_dir = work_dir or lake.staging(f"run-{uuid.uuid4().hex}")
+    if batch_id is None:
+        batch_id = uploads.agg(F.bit_xor(F.xxhash64("upload_id"))).first()[0] or 0
 
     checked = validation.header_check(manifest.landing_manifest(uploads), lines).cache()
     rows = stage(

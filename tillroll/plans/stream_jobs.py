@@ -1,7 +1,6 @@
 """Streaming jobs over the input tables.
 
-Each job reads its table with the Parquet file source (the folder holding the
-tables, filtered to the table's file), runs the stream until everything
+Each job reads its table with the Parquet file source, runs the stream until everything
 present has been processed (``availableNow``), and returns the result read
 from the stream's sink. The same functions in ``tillroll.streaming`` run
 continuously when started with ``available_now=False``.
@@ -11,18 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import manifest
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.streaming import ledger_streams as ls
 from tillroll.streaming import upload_streams as us
 
 
+def _source(tables_dir: str, name: str) -> str:
+    """The table's path as a pattern, with which a stream reads a single file
+    and a folder of part files alike."""
+    return f"{tables.table_path(tables_dir, name)[:-1]}[t]"
+
+
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return us.upload_stream(spark, tables_dir, glob=f"{tables.UPLOADS}.parquet")
+    return us.upload_stream(spark, _source(tables_dir, tables.UPLOADS))
 
 
 def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ls.ledger_stream(spark, tables_dir, glob=f"{tables.HISTORY}.parquet")
+    return ls.ledger_stream(spark, _source(tables_dir, tables.HISTORY))
 
 
 def _streamed_ingest(spark: SparkSession, tables_dir: str) -> Lake:
@@ -75,11 +81,10 @@ def stream_sell_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_upload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for uploads landing two or more days after their business date."""
     root = Lake.fresh(spark, "stream-late-uploads").root
-    query = us.start_late_upload_alerts(
-        spark, _uploads(spark, tables_dir), f"{root}/alerts", f"{root}/_checkpoint"
-    )
+    uploads = _uploads(spark, tables_dir)
+    query = us.start_late_upload_alerts(spark, uploads, f"{root}/alerts", f"{root}/_checkpoint")
     us.run_to_end(spark, query)
-    return spark.read.parquet(f"{root}/alerts")
+    return spark.read.schema(manifest.late_uploads(uploads).schema).parquet(f"{root}/alerts")
 
 
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
