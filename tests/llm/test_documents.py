@@ -67,6 +67,26 @@ def test_sketches_never_rule_out_similar_texts():
             assert not near_duplicates.too_far_apart((len(a), len(b)), tuple(bits))
 
 
+def test_many_texts_that_are_nearly_similar_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    base, rows = prose(7, 300), []
+    for i in range(90):  # each is a little too far from the first text; every third has a close partner
+        words = list(base)
+        like = i - (i % 3 == 1)
+        for at in random.Random(like).sample(range(300), 9 + i % 5):
+            words[at] = f"new{like}x{at}"
+        rows.append((i, " ".join(words)))
+    sets = {i: set(near_duplicates.shingle_set(t.encode()).tolist()) for i, t in rows}
+    group = dict(zip(sets, sets, strict=True))
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            one, other = sorted((group[a], group[b]))
+            group = {i: one if g == other else g for i, g in group.items()}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+    assert 20 < len(set(group.values())) < 90
+
+
 def test_repeats_equal_a_search_of_all_windows(docs):
     first, expected = {}, []
     rows = [(i, (text or "").encode().split()) for i, text, *_ in texts()]

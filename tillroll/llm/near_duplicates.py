@@ -16,7 +16,8 @@ two texts are linked when their sets have a Jaccard similarity of at least
   share does not bring them together.
 * Texts that share a block are first compared with one of them, its hub, and
   those links give groups. Then only texts of different groups that still share
-  a block are compared, so a group of copies makes no pairs within itself.
+  a block are compared, so a group of copies makes no pairs within itself. They
+  are compared many at a time, and only pairs that may be similar become rows.
 * Sizes and whole sketches rule out most pairs before any text is fetched.
 """
 
@@ -40,6 +41,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
 # Shingles are counted in this many cells to tell rare from common ones.
 CELLS = 1 << 16
+# Candidates are compared by sketches of this size, this many texts with as many.
+SHORT_BYTES = 512
+BLOCK_TEXTS = 64
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -193,6 +197,77 @@ def _between_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return stage(placed.join(mixed.where("a < b").select("key"), "key", "left_semi"), "between-groups")
 
 
+def _folded(bits: bytes, size: int) -> bytes:
+    """A sketch of ``size`` bytes at most: neighbouring bits become one. Two
+    folded sketches never differ in more bits than the whole ones."""
+    if len(bits) <= size:
+        return bits
+    wide = np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(8 * size, -1)
+    return np.packbits(np.bitwise_xor.reduce(wide, axis=1)).tobytes()
+
+
+def _met_in_blocks(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of texts (u, v) that share a key, lie in different groups and may
+    be similar by their sizes and folded sketches.
+
+    The texts of a key are dealt into blocks of about ``BLOCK_TEXTS``, and each
+    two blocks meet in one row. Pairs that the sketches rule out are never rows,
+    however many texts come close to each other without being similar."""
+    short = add_columns(
+        nodes.select("node", "bits"),
+        "sketch binary",
+        lambda batch: [[_folded(x, SHORT_BYTES) for x in batch.column("bits").to_pylist()]],
+    )
+    texts = placed.where("node != hub").select("key", "node", "n", "component")
+    blocks = texts.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"), F.count("*").alias("texts"))
+    texts = texts.join(blocks.where("texts > 1"), "key").join(short.select("node", "sketch"), "node")
+    texts = texts.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    texts = texts.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = texts.groupBy("key", F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other")).agg(
+        F.collect_list(F.struct("node", "n", "component", "own", "sketch")).alias("texts")
+    )
+    cells = cells.where("size(texts) > 1").select("texts", (F.col("one") == F.col("other")).alias("within"))
+    return cells.mapInArrow(_compare_cells, "u long, v long").distinct()
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each row's texts that may be similar. All rows of a batch
+    are compared at once: every text with the next one, the one after it ..."""
+    part, whole = SIMILARITY.as_integer_ratio()
+    for batch in batches:
+        lists = batch.column("texts")
+        texts = lists.flatten()
+        node, n, component, own = (texts.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+        cell = np.repeat(np.arange(len(sizes)), sizes)
+        within = batch.column("within").to_numpy(zero_copy_only=False)[cell]
+        sketches = texts.field(4).to_pylist()
+        width = np.fromiter(map(len, sketches), np.int64, len(sketches))
+        # For each width, the sketches that have it and the next wider ones, folded.
+        tables, place = {}, {}
+        for w in np.unique(width).tolist():
+            rows = np.flatnonzero((width == w) | (width == 2 * w))
+            tables[w] = np.frombuffer(b"".join(_folded(sketches[i], w) for i in rows.tolist()), np.uint8).reshape(-1, w)
+            place[w] = np.zeros(len(width), np.int64)
+            place[w][rows] = np.arange(len(rows))
+        for step in range(1, int(sizes.max(initial=0))):
+            a = np.flatnonzero(cell[step:] == cell[:-step])
+            b = a + step
+            fit = (component[a] != component[b]) & (within[a] | (own[a] != own[b]))
+            fit &= np.minimum(n[a], n[b]) * whole >= np.maximum(n[a], n[b]) * part
+            a, b = a[fit], b[fit]
+            narrow = np.minimum(width[a], width[b])
+            for w in np.unique(narrow).tolist():
+                u, v = a[narrow == w], b[narrow == w]
+                differ = np.bitwise_count(tables[w][place[w][u]] ^ tables[w][place[w][v]]).sum(1, dtype=np.int64)
+                near = differ * (whole + part) <= (n[u] + n[v]) * (whole - part)
+                u, v = node[u[near]], node[v[near]]
+                if len(u):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v))], names=["u", "v"]
+                    )
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs(doc_id, text)``.
 
@@ -225,12 +300,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = _between_groups(members, links)
 
     # Whatever still meets under a key and is in different groups.
-    met = placed.select("key", "component").distinct()
-    sides = met.withColumnRenamed("component", "cu").join(met.withColumnRenamed("component", "cv"), "key").where("cu < cv")
-    one = placed.select("key", F.col("component").alias("cu"), F.col("node").alias("u"), F.col("n").alias("nu"), "hub")
-    other = placed.select("key", F.col("component").alias("cv"), F.col("node").alias("v"), F.col("n").alias("nv"))
-    rest = sides.join(one, ["key", "cu"]).join(other, ["key", "cv"]).where("u != hub and v != hub").where(_sizes_fit("nu", "nv"))
-    rest = rest.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    rest = stage(_met_in_blocks(placed, nodes), "rest")
     more = stage(_linked(stage(_close(rest, nodes), "close"), docs), "more-links")
 
     twins = sketches.where("twin != doc_id").select(F.col("twin").alias("u"), F.col("doc_id").alias("v"))
