@@ -43,7 +43,7 @@ SIMILARITY = Fraction(4, 5)
 CELLS = 1 << 16
 # Candidates are compared by sketches of this size, this many texts with as many.
 SHORT_BYTES = 512
-BLOCK_TEXTS = 64
+BLOCK_TEXTS = 1024
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -94,7 +94,9 @@ def block_keys(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
         codes = np.bitwise_xor.reduceat(mix(found), starts) ^ np.uint64(bits << 58)
         if len(codes) > apart + 1:
             rare = np.minimum.reduceat(rarity, starts)
-            codes = codes[np.lexsort((codes, rare))[: apart + 1]]
+            most = np.partition(rare, apart)[apart]
+            first = codes[rare < most]  # all of these, and of the equally rare ones the lowest codes
+            codes = np.concatenate([first, np.sort(codes[rare == most])[: apart + 1 - len(first)]])
         keys.append(codes)
     return np.concatenate(keys)
 
@@ -250,9 +252,11 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tables[w] = np.frombuffer(b"".join(_folded(sketches[i], w) for i in rows.tolist()), np.uint8).reshape(-1, w)
             place[w] = np.zeros(len(width), np.int64)
             place[w][rows] = np.arange(len(rows))
+        ends = np.cumsum(sizes)[cell]
+        left = np.arange(len(cell))
         for step in range(1, int(sizes.max(initial=0))):
-            a = np.flatnonzero(cell[step:] == cell[:-step])
-            b = a + step
+            left = left[left + step < ends[left]]
+            a, b = left, left + step
             fit = (component[a] != component[b]) & (within[a] | (own[a] != own[b]))
             fit &= np.minimum(n[a], n[b]) * whole >= np.maximum(n[a], n[b]) * part
             a, b = a[fit], b[fit]

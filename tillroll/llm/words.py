@@ -60,4 +60,5 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     one run, and a text without words has none."""
     if 0 < len(hashes) < width:
         return window_hashes(hashes, len(hashes)) ^ np.uint64(len(hashes))
-    return np.unique(window_hashes(hashes, width))
+    runs = np.sort(window_hashes(hashes, width))
+    return runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
