@@ -57,18 +57,33 @@ def test_small_batch_is_broadcast_against_the_ledger(spark):
     rows = [("n1", "SELL", "Lamp", 1, Decimal("1.00"), Decimal("1.20"), dt.date(2023, 1, 1))]
     candidates = spark.createDataFrame(rows, LEDGER_SCHEMA)
     history = spark.read.parquet(f"{tables_dir()}/ledger_history.parquet")
-    text = plan(ledger.new_rows(candidates, history, candidate_count=1))
+    text = plan(ledger.new_rows(candidates, history))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "ReadSchema: struct<id:string>" in text
 
 
-def test_large_batch_uses_a_shuffled_anti_join(spark):
+def test_new_rows_may_be_shuffled(spark):
     rows = [("n1", "SELL", "Lamp", 1, Decimal("1.00"), Decimal("1.20"), dt.date(2023, 1, 1))]
     candidates = spark.createDataFrame(rows, LEDGER_SCHEMA)
     history = spark.read.parquet(f"{tables_dir()}/ledger_history.parquet")
-    got = ledger.new_rows(candidates, history, candidate_count=ledger.BROADCAST_ID_LIMIT + 1)
-    assert "LeftAnti" in plan(got)
-    assert got.count() == 1
+    known = history.limit(5).collect()
+    candidates = candidates.unionByName(spark.createDataFrame(known, LEDGER_SCHEMA))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ledger.new_rows(candidates, history)
+        assert "LeftAnti" in plan(got) and "Broadcast" not in plan(got)
+        assert [r.id for r in got.collect()] == ["n1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_each_line_is_parsed_once(spark):
+    text = plan(landing_reports.transform_batch(spark, tables_dir()))
+    scans = [x for x in text.splitlines() if "FileScan" in x and "line_text" in x]
+    assert len(scans) == 2  # the header lines and the data lines
+    joins = [x for x in plan(landing_reports.reject_rows(spark, tables_dir())).splitlines() if "HashJoin" in x or "MergeJoin" in x]
+    assert joins and not any("regexp" in x for x in joins)
 
 
 def test_report_sums_are_exact_decimals(spark):

@@ -31,8 +31,12 @@ def duplicated_rows(clean: DataFrame) -> DataFrame:
 
 
 def unique_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows whose id occurs once in their upload."""
-    return clean.join(duplicate_keys(clean), ["upload_id", "id"], "left_anti")
+    """Clean rows whose id occurs once in their upload. The count and the row go
+    through one aggregation, so the rows are computed once."""
+    values = [c for c in clean.columns if c not in ("upload_id", "id")]
+    rows = clean.groupBy("upload_id", "id").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*values)).alias("row"))
+    own = {c: F.col(f"row.{c}") if c in values else F.col(c) for c in clean.columns}
+    return rows.where("copies = 1").select(*[column.alias(c) for c, column in own.items()])
 
 
 def to_ledger_rows(unique: DataFrame, checked: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Daily balance forecast per product: weekday profile plus linear trend.
+"""Daily balance forecast per product: weekday profile plus trend.
 
-For every product, the last ``lookback_days`` of daily SELL minus BUY balances
-(days without rows count as 0) are summarised by two aggregates:
+All daily SELL minus BUY balances of a product count (days without rows are 0),
+with weights that halve every ``half_life`` days, so old history fades out
+instead of ending at a fixed day:
 
-* the mean balance of each weekday, which carries the weekly pattern;
-* the least-squares slope of balance over time (``regr_slope``), which
-  carries the drift.
+* the weighted mean of each weekday carries the weekly pattern. It is drawn to
+  the product's own mean while few such weekdays have been seen;
+* the weighted slope of balance over time carries the drift. It is drawn to 0
+  while the history is short, and counts only as far as it stands out from the
+  noise of the daily balances.
 
-The forecast for a day ahead is its weekday mean moved along the slope from
-the middle of the window to that day. Everything is a grouped aggregate over
-daily balances, so the cost per product is bounded by the window length,
-whatever the number of ledger rows behind it.
+A forecast never exceeds twice the largest daily balance seen so far, on either
+side of 0. Everything is a grouped aggregate over daily balances, whatever the
+number of ledger rows behind them.
 """
 
 from __future__ import annotations
@@ -21,68 +23,72 @@ from pyspark.sql import functions as F
 from tillroll.operators.reports import balance_by_product_date
 from tillroll.schemas import TOTAL
 
-LOOKBACK_DAYS = 56
+HALF_LIFE_DAYS = 91
 HORIZON_DAYS = 28
-
-
-def _day_number(date_col) -> F.Column:
-    return F.datediff(date_col, F.lit("1970-01-01").cast("date"))
+# The means behave as if this many more such weekdays had been average, and the
+# trend as if days this far apart (squared) had shown none.
+PRIOR_WEEKDAYS = 4.0
+PRIOR_SPREAD = 100.0
+# A slope of this many standard errors (squared) or fewer is noise.
+NOISE = 4.0
 
 
 def daily_balance_forecast(
-    ledger: DataFrame, lookback_days: int = LOOKBACK_DAYS, horizon_days: int = HORIZON_DAYS
+    ledger: DataFrame, half_life: float = HALF_LIFE_DAYS, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """One row per product and future day: name, forecast_date, days_ahead,
     forecast_balance, weekday_mean, trend_per_day, history_days."""
     daily = balance_by_product_date(ledger).where(F.col("transaction_date").isNotNull())
     last_day = ledger.agg(F.max("transaction_date")).scalar()
-    start = F.date_sub(F.col("end_date"), lookback_days - 1)
-
-    products = (
-        daily.groupBy("name")
-        .agg(F.min("transaction_date").alias("first_date"))
-        .withColumn("end_date", last_day)
-        .where(F.col("first_date") <= F.col("end_date"))
-    )
+    products = daily.groupBy("name").agg(F.min("transaction_date").alias("first_date")).withColumn("end_date", last_day)
     calendar = products.select(
-        "name",
-        "end_date",
-        F.explode(F.sequence(F.greatest(start, F.col("first_date")), F.col("end_date"))).alias("transaction_date"),
+        "name", "end_date", F.explode(F.sequence("first_date", "end_date")).alias("transaction_date")
     )
-    window = calendar.join(daily, ["name", "transaction_date"], "left").select(
+    history = calendar.join(daily, ["name", "transaction_date"], "left").select(
         "name",
         "end_date",
-        "transaction_date",
-        F.coalesce(F.col("balance"), F.lit(0)).cast("double").alias("y"),
-        _day_number(F.col("transaction_date")).cast("double").alias("t"),
         F.dayofweek("transaction_date").alias("weekday"),
-    )
-    trend = window.groupBy("name", "end_date").agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("trend_per_day"),
-        F.avg("t").alias("t_mid"),
+        F.coalesce(F.col("balance"), F.lit(0)).cast("double").alias("y"),
+        (-F.datediff("end_date", "transaction_date")).cast("double").alias("t"),
+    ).withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life))
+
+    def total(*factors: str) -> F.Column:
+        product = F.col("w")
+        for factor in factors:
+            product = product * F.col(factor)
+        return F.sum(product)
+
+    def covariance(a: str, b: str) -> F.Column:
+        return total(a, b) / total() - total(a) * total(b) / (total() * total())
+
+    explained = F.pow(covariance("t", "y"), F.lit(2))
+    unexplained = F.greatest(covariance("t", "t") * covariance("y", "y") - explained, F.lit(0.0))
+    overall = history.groupBy("name", "end_date").agg(
+        (total("y") / total()).alias("mean"),
+        (total("t") / total()).alias("t_mid"),
+        (covariance("t", "y") / (covariance("t", "t") + PRIOR_SPREAD)).alias("slope"),
+        F.when(explained > 0, F.greatest(1 - NOISE * unexplained / (explained * total()), F.lit(0.0)))
+        .otherwise(0.0)
+        .alias("certainty"),
         F.count(F.lit(1)).alias("history_days"),
+        (2 * F.greatest(F.max("y"), F.lit(0.0))).alias("highest"),
+        (2 * F.least(F.min("y"), F.lit(0.0))).alias("lowest"),
     )
-    profile = window.groupBy("name", "weekday").agg(F.avg("y").alias("weekday_mean"))
+    overall = overall.withColumn("trend_per_day", F.col("slope") * F.col("certainty"))
+    profile = history.groupBy("name", "weekday").agg(total("y").alias("weekday_sum"), total().alias("weekday_weight"))
 
-    future = trend.select(
-        "name",
-        "trend_per_day",
-        "t_mid",
-        "history_days",
-        F.explode(F.sequence(F.date_add("end_date", 1), F.date_add("end_date", horizon_days))).alias(
-            "forecast_date"
-        ),
-        "end_date",
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    joined = future.join(profile, ["name", "weekday"], "left")
-    t = _day_number(F.col("forecast_date")).cast("double")
-    value = F.coalesce(F.col("weekday_mean"), F.lit(0.0)) + F.col("trend_per_day") * (t - F.col("t_mid"))
+    future = overall.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+    future = future.withColumn("forecast_date", F.date_add("end_date", F.col("days_ahead")))
+    joined = future.withColumn("weekday", F.dayofweek("forecast_date")).join(profile, ["name", "weekday"], "left")
+    seen, sum_seen = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("weekday_weight", "weekday_sum"))
+    weekday_mean = (sum_seen + PRIOR_WEEKDAYS * F.col("mean")) / (seen + PRIOR_WEEKDAYS)
+    value = weekday_mean + F.col("trend_per_day") * (F.col("days_ahead") - F.col("t_mid"))
     return joined.select(
         "name",
         "forecast_date",
-        F.datediff("forecast_date", "end_date").alias("days_ahead"),
-        F.round(value, 2).cast(TOTAL).alias("forecast_balance"),
-        F.round(F.coalesce(F.col("weekday_mean"), F.lit(0.0)), 2).cast(TOTAL).alias("weekday_mean"),
+        "days_ahead",
+        F.round(F.greatest(F.least(value, "highest"), "lowest"), 2).cast(TOTAL).alias("forecast_balance"),
+        F.round(weekday_mean, 2).cast(TOTAL).alias("weekday_mean"),
         "trend_per_day",
         "history_days",
     )

@@ -1,13 +1,9 @@
 """Idempotent, insert-only appends to the ledger.
 
 A row is appended only when its id is absent from the whole ledger. The
-anti-join is chosen by a measured size:
-
-* few candidate ids (the usual daily load): the candidates are broadcast and
-  semi-joined against the ledger's ``id`` column, so the ledger is scanned
-  with column pruning but never shuffled; the (small) overlap is then removed;
-* many candidates (a backfill): a shuffled anti-join against the ledger's
-  *distinct* ids, which partial aggregation shrinks before the shuffle.
+ledger's ``id`` column is first reduced to the ids that come in again, and only
+these are removed from the incoming rows. Spark chooses both joins by the sizes
+it measures: a daily load is sent to the ledger's tasks, a backfill is shuffled.
 """
 
 from __future__ import annotations
@@ -17,24 +13,12 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import LEDGER_COLUMNS
 
-# Candidate ids up to this count are broadcast: about 100 bytes each in the
-# broadcast hash relation, so at most about 100 MB per executor.
-BROADCAST_ID_LIMIT = 1_000_000
-
-
-def new_rows(candidates: DataFrame, ledger: DataFrame, candidate_count: int | None = None) -> DataFrame:
-    """``candidates`` whose id is not in ``ledger``.
 
-    ``candidate_count`` is the number of candidate rows if already known
-    (for instance read from a staged table); it selects the join strategy."""
-    ledger_ids = ledger.select("id")
-    if candidate_count is None:
-        candidate_count = candidates.count()
-    if candidate_count <= BROADCAST_ID_LIMIT:
-        wanted = F.broadcast(candidates.select("id"))
-        overlap = ledger_ids.join(wanted, "id", "left_semi").distinct()
-        return candidates.join(overlap, "id", "left_anti")
-    return candidates.join(ledger_ids.distinct(), "id", "left_anti")
+def new_rows(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``candidates`` whose id is not in ``ledger``. Both joins read the
+    candidates, so stage them first if they are costly to compute."""
+    known = ledger.select("id").join(candidates.select("id"), "id", "left_semi").distinct()
+    return candidates.join(known, "id", "left_anti")
 
 
 def guard_keys(rows: DataFrame) -> DataFrame:

@@ -135,3 +135,12 @@ def replaced_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "previous_upload_id",
         F.col("differences").isNull().alias("same_bytes"),
     )
+
+
+def upload_volume_by_hour(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Uploads and data lines for each hour in which uploads arrived."""
+    data = lines.where(F.col("line_no") > 1).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
+    hour = F.date_trunc("hour", "uploaded_at").cast("timestamp_ntz").alias("arrival_hour")
+    return uploads.join(data, "upload_id", "left").groupBy(hour).agg(
+        F.count(F.lit(1)).alias("uploads"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("data_lines")
+    )

@@ -106,9 +106,9 @@ def classify(scanned: DataFrame) -> DataFrame:
     """Scanned rows with ``reason`` (the first failing rule, or NULL) and the
     typed values of a clean row (only meaningful where ``reason`` is NULL).
 
-    Each numeric field is trimmed, shape-checked and parsed once: the three
-    projections below keep those intermediate columns apart, and Catalyst
-    does not inline a non-trivial column that is used more than once."""
+    Each numeric field is trimmed, shape-checked and parsed once. The result
+    passes through ``inline``, which later filters on ``reason`` can't cross;
+    otherwise they would repeat the parsing down in the join's condition."""
     keep = ["upload_id", "line_no", "id", "field_count"]
     texts = scanned.select(
         *keep,
@@ -144,7 +144,7 @@ def classify(scanned: DataFrame) -> DataFrame:
         .when(bad_amount("amount_excl_tax"), F.lit(BAD_AMOUNT_EXCL_TAX))
         .when(bad_amount("amount_inc_tax"), F.lit(BAD_AMOUNT_INC_TAX))
     )
-    return parsed.select(
+    row = F.struct(
         "upload_id",
         "line_no",
         "id",
@@ -157,6 +157,7 @@ def classify(scanned: DataFrame) -> DataFrame:
             for c in NUMERIC_COLUMNS[1:]
         ],
     )
+    return parsed.select(F.inline(F.array(row)))
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:

@@ -242,9 +242,8 @@ def ingest(
     resumed = path_exists(spark, f"{appended_path}/_SUCCESS")
 
     def stage_appended() -> None:
-        # The clean row count bounds the number of candidate ids.
-        candidates = clean.count()
-        new = ledger.new_rows(first, ledger_table(spark, lake), candidate_count=candidates)
+        candidates = stage(spark, first, f"{work_dir}/first")
+        new = ledger.new_rows(candidates, ledger_table(spark, lake))
         staged["appended"] = stage(spark, new, appended_path)
 
     # The side outputs and the rows to append depend only on the staged rows,
@@ -298,7 +297,7 @@ def plan_reconciliation(
     duplicates = dedup.duplicate_keys(clean)
     unique = clean.join(duplicates.select("upload_id", "id"), ["upload_id", "id"], "left_anti")
     first = dedup.first_delivery(dedup.to_ledger_rows(unique, checked), order)
-    appended = ledger.new_rows(first, current_ledger, candidate_count=clean.count() if work_dir else None)
+    appended = ledger.new_rows(first, current_ledger)
     return reconciliation(checked, rows, duplicates, appended)
 
 

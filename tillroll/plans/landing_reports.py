@@ -187,3 +187,26 @@ def require_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loadable batch passed through the load guard, which fails the job if
     a row lacks its id or transaction date."""
     return ledger.guard_keys(transform_batch(spark, tables_dir))
+
+
+def upload_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads and data lines per hour of arrival: the landing folder's load."""
+    return manifest.upload_volume_by_hour(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
+
+
+UPLOAD_VOLUME_BY_HOUR_SQL = """
+SELECT date_trunc('hour', uploaded_at) AS arrival_hour, count(*) AS uploads,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS data_lines
+FROM upload_files
+LEFT JOIN (SELECT upload_id, count(*) AS n FROM landing_lines WHERE line_no > 1 GROUP BY 1) USING (upload_id)
+GROUP BY 1
+"""
+
+
+def reject_rate_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected and duplicated data rows per store and till, to find the senders
+    whose files need fixing."""
+    lines = tables.lines(spark, tables_dir)
+    checked = validation.header_check(manifest.landing_manifest(tables.uploads(spark, tables_dir)), lines)
+    rows = validation.classify(validation.csv_scan_checked(checked, lines))
+    return quality.reject_rate_by_sender(checked, rows, tables.read_table(spark, tables_dir, "upload_senders"))
