@@ -166,6 +166,19 @@ def test_quality_rules_count_and_decide(docs):
     assert compression.compression_verdict(" ".join(prose(9, 3000)).encode(), packer)[2]
 
 
+def test_quality_rules_learn_what_is_usual_for_a_length(spark):
+    draw = random.Random(4)
+    words = prose(11, 3000)
+    texts = {i: " ".join(draw.choices(words, k=draw.randint(300, 2500))) for i in range(600)}
+    # Made-up word lists: few different words, in an order that never repeats.
+    lists = {i: " | ".join(draw.choices(words[:250], k=draw.randint(300, 2000))) for i in range(600, 630)}
+    copies = dict.fromkeys(range(1000, 3000), " | ".join(draw.choices(words[:250], k=900)))
+    docs = spark.createDataFrame([*(texts | lists | copies).items()], "doc_id long, text string")
+    kept = {r.doc_id for r in compression.quality_rules(docs).where("kept").collect()}
+    assert not kept & (lists.keys() | copies.keys())
+    assert len(kept) > 0.97 * len(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
