@@ -67,6 +67,17 @@ def test_sketches_never_rule_out_similar_texts():
             assert not near_duplicates.too_far_apart((len(a), len(b)), tuple(bits))
 
 
+def test_short_texts_with_one_word_more_share_a_key():
+    counts = np.ones(near_duplicates.CELLS, np.int64)
+
+    def keys(words: list[str]) -> set[int]:
+        return set(near_duplicates.block_keys(near_duplicates.shingle_set(" ".join(words).encode()), counts).tolist())
+
+    for seed in range(4000):
+        words = prose(seed, 9)
+        assert keys(words) & keys(words[1:]) and keys(words) & keys(words[:-1])
+
+
 def test_many_texts_that_are_nearly_similar_keep_their_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
     base, rows = prose(7, 300), []

@@ -14,6 +14,8 @@ two texts are linked when their sets have a Jaccard similarity of at least
   blocks of each, in any common order, there is one that both have. Only these
   are joined. The order puts rare blocks first, so a passage that many texts
   share does not bring them together.
+* A very short text may have no more than ``d`` blocks that aren't empty, and the
+  difference may touch them all. Such texts are also joined by single shingles.
 * Texts that share a block are first compared with one of them, its hub, and
   those links give groups. Then only texts of different groups that still share
   a block are compared, so a group of copies makes no pairs within itself. They
@@ -97,6 +99,8 @@ def block_keys(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
             most = np.partition(rare, apart)[apart]
             first = codes[rare < most]  # all of these, and of the equally rare ones the lowest codes
             codes = np.concatenate([first, np.sort(codes[rare == most])[: apart + 1 - len(first)]])
+        elif len(codes) <= apart:  # then a similar text without an equal block has as few
+            codes = np.union1d(codes, mix(found) ^ np.uint64(bits << 58))
         keys.append(codes)
     return np.concatenate(keys)
 
