@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tillroll.llm.language import UNKNOWN, identify_languages, train_language_model
 from tillroll.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -28,6 +30,19 @@ def test_languages_of_new_texts_are_known(spark):
     assert train_language_model(empty).predict("lo mi") == (UNKNOWN, 0.0)
 
 
+def test_copies_leave_room_for_other_languages(spark):
+    draw = random.Random(3)
+    names = list(SOUNDS)
+    rows = [(name, sentence(draw, SOUNDS[name], 12)) for name in names for _ in range(100)]
+    # The text of the first language that is drawn before all others.
+    first = spark.createDataFrame(rows, "lang string, text string").where(F.col("lang") == names[0])
+    copied = first.orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30))).first()
+    docs = spark.createDataFrame([tuple(copied)] * 900 + rows, "lang string, text string").coalesce(1)
+    model = train_language_model(docs, 150)
+    new = [(name, sentence(draw, SOUNDS[name], 6)) for name in names for _ in range(20)]
+    assert [model.predict(text)[0] for _, text in new] == [name for name, _ in new]
+
+
 def test_toxic_texts_score_high_from_few_labels(spark):
     draw = random.Random(2)
     # Made-up insults stand for toxic words.

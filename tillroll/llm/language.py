@@ -6,7 +6,7 @@ leader steps, whose elastic-net penalty keeps most weights at zero, and a
 temperature fitted on rows set aside makes its scores honest probabilities.
 
 Document frequencies are counted over all training rows; the weights are fitted
-on a sample of at most ``SAMPLE_ROWS`` of them, spread over the languages.
+on a sample of at most ``SAMPLE_ROWS`` different texts, spread over the languages.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import add_columns
@@ -102,22 +102,26 @@ def train_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lan
     """Fit on ``docs(text, lang)``; rows without text or language are left out.
     Without any rows, every text is of unknown language."""
     docs = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {row.lang: row.n for row in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counted = docs.groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
+    sizes = {row.lang: row.texts for row in counted}
     if not sizes:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
     languages = sorted(sizes)
     share = sample_rows // len(languages)
     scale = 1 << 30
-    drawn = F.pmod(F.xxhash64("text"), F.lit(scale)) < F.create_map(
+    place = F.pmod(F.xxhash64("text"), F.lit(scale))
+    drawn = place < F.create_map(
         *[F.lit(x) for name in languages for x in (name, int(scale * min(1, share / sizes[name])))]
     )[F.col("lang")]
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(docs))) + 0.1
+    # Copies of a text are drawn together and count once; each language has its own bound.
+    texts = docs.where(drawn).distinct().withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(place, "text")))
+    idf = np.log((1 + sum(row.n for row in counted)) / (1 + _document_frequencies(docs))) + 0.1
 
     def features(batch: pa.RecordBatch) -> list:
         found = [np.unique(ngrams(text), return_counts=True) for text in batch.column(0).to_pylist()]
         return [[x.astype(np.int32).tobytes() for x, _ in found], [(n / n.sum()).tobytes() for _, n in found]]
 
-    sample = add_columns(docs.where(drawn).limit(sample_rows), "found binary, share binary", features)
+    sample = add_columns(texts.where(F.col("nth") <= share).select("text", "lang"), "found binary, share binary", features)
     scale_up = 30.0  # shares of single n-grams are small; steps of usual size then suit them
     rows = []
     for row in sample.orderBy(F.xxhash64("found", "lang")).select("lang", "found", "share").toLocalIterator():
