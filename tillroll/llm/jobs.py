@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    alignment,
     compression,
     decontamination,
     language,
+    lines,
     main_text,
     near_duplicates,
     packing,
+    ranking,
     repeats,
     toxicity,
     warc,
@@ -27,6 +30,8 @@ from tillroll.sources.lake import fresh_folder
 from tillroll.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOXIC_SCORE = 0.3
 
 
@@ -34,9 +39,9 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select("doc_id", "text")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +114,21 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer meet in each document."""
+    docs = _documents(spark, tables_dir)
+    return alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without lines that later documents have too."""
+    return lines.drop_repeated_lines(_documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
