@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tillroll.llm import alignment
 from tillroll.llm.jobs import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_path
@@ -23,7 +24,9 @@ def rows() -> list[tuple]:
 
 
 def plain(texts: list[str | None]) -> list[tuple]:
-    one, first, other, second = alignment.load_tokenizers(tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    _, first, other, second = alignment.load_tokenizers(tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    one = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    one.encode_special_tokens = True
     documents, counts = [], Counter()
     for text in texts:
         a = one.encode(" " + text, add_special_tokens=False).ids if text else []

@@ -19,7 +19,6 @@ of ids linked tells which ids stand for each other.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -29,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillroll.llm.batches import stage, utf8
@@ -40,6 +40,8 @@ BLOCK_PAIRS = 1 << 21
 # Groups with more links than this are counted by their distinct ids.
 LARGE_GROUP = 64
 _ID_BITS = np.int64(32)
+# Where the byte-level tokenizer cuts a text before it joins bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _vocabularies: dict[tuple[str, str], tuple] = {}
 
 
@@ -63,15 +65,20 @@ class Vocabulary:
         return b"".join(map(self.pieces.__getitem__, ids)) == text
 
 
-def load_tokenizers(bytes_path: str, pieces_path: str) -> tuple[Tokenizer, Vocabulary, SentencePieceProcessor, Vocabulary]:
-    """Both tokenizers with their vocabularies, once for each Python process."""
+def load_tokenizers(bytes_path: str, pieces_path: str) -> tuple[Encoding, Vocabulary, SentencePieceProcessor, Vocabulary]:
+    """Both tokenizers with their vocabularies, once for each Python process. The
+    byte-level one joins the bytes with the lowest id first, which its vocabulary
+    lists in the order of its merges; special tokens are left out of it."""
     if (bytes_path, pieces_path) not in _vocabularies:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel part
-        one = Tokenizer.from_file(bytes_path)
-        one.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(bytes_path)
+        special = vocabulary.get_added_tokens_decoder()
         alphabet = byte_alphabet()
-        names = [one.id_to_token(i) or "" for i in range(one.get_vocab_size())]
-        first = [bytes(alphabet[c] for c in name) if all(c in alphabet for c in name) else name.encode() for name in names]
+        first = [
+            b"" if i in special else bytes(alphabet[c] for c in vocabulary.id_to_token(i))
+            for i in range(vocabulary.get_vocab_size())
+        ]
+        ranks = {piece: i for i, piece in enumerate(first) if i not in special}
+        one = Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         other = SentencePieceProcessor(model_file=pieces_path)
         second = [
             bytes([int(other.id_to_piece(i)[3:-1], 16)]) if other.is_byte(i) else other.id_to_piece(i).replace("▁", " ").encode()
@@ -137,9 +144,9 @@ def written_groups(a: list[str], b: list[str], a_ends: list[int], b_ends: list[i
     """The groups as text: ``a1,a2|b1;a3|b2``."""
     parts, i, j = [], 0, 0
     for k, m in zip(a_ends, b_ends, strict=True):
-        parts.append(f"{a[i]}|{b[j]}" if k - i == 1 == m - j else f"{','.join(a[i:k])}|{','.join(b[j:m])}")
+        parts += (",".join(a[i:k]) if k - i > 1 else a[i], b[j] if m - j == 1 else ",".join(b[j:m]))
         i, j = k, m
-    return ";".join(parts)
+    return ";".join(map("|".join, zip(parts[::2], parts[1::2], strict=True)))
 
 
 _ALIGNED = (
@@ -190,7 +197,7 @@ def _align_texts(part: pa.RecordBatch, one, first: Vocabulary, other, second: Vo
     ids = part.column(0).to_pylist()
     texts = [b" " + text if text else b"" for text in utf8(part.column(1))]
     strings = [text.decode() for text in texts]
-    a_ids = [x.ids for x in one.encode_batch_fast(strings, add_special_tokens=False)]
+    a_ids = [one.encode_ordinary(text) for text in strings]
     b_ids = other.encode([text[1:] for text in strings], num_threads=1)
     for i, text in enumerate(texts):
         if not (text and first.spells(a_ids[i], text) and second.spells(b_ids[i], text)):
