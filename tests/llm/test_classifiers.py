@@ -21,7 +21,7 @@ def test_languages_of_new_texts_are_known(spark):
     docs = spark.createDataFrame(rows, "lang string, text string, score double")
     model = train_language_model(docs)
     new = [(name, sentence(draw, sounds, 6), 0.0) for name, sounds in SOUNDS.items() for _ in range(20)]
-    found = identify_languages(spark.createDataFrame(new + [("-", None, 0.0), ("-", "12 !", 0.0), ("-", "", 0.0)], docs.schema), model)
+    found = identify_languages(spark.createDataFrame(new + [("-", None, 0.0), ("-", "12 ! ½ ²", 0.0), ("-", "", 0.0)], docs.schema), model)
     rows = found.collect()
     assert all(r.lang_pred == r.lang and 0.34 < r.score <= 1 for r in rows if r.lang != "-")
     assert {(r.lang_pred, r.score) for r in rows if r.lang == "-"} == {(UNKNOWN, 0.0)}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -45,6 +46,13 @@ def add_columns(
     return df.mapInArrow(run, T.StructType(kept + list(fields)))
 
 
+def set_apart(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``df`` as (text, row), with all other columns inside ``row``, and the
+    columns that make up ``df`` again. What is added in between can't clash."""
+    packed = df.select("text", F.struct(*[F.col(c) for c in df.columns if c != "text"]).alias("row"))
+    return packed, [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in df.columns]
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it
     back: later steps start from the files, also after lost executors."""

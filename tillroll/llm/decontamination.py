@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import add_columns, utf8
+from tillroll.llm.batches import add_columns, set_apart, utf8
 from tillroll.llm.words import window_hashes, word_hashes
 
 WINDOW = 10
@@ -126,18 +126,15 @@ def _without(text: bytes, spans: list[int]) -> bytes:
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without benchmark text: the passages are cut out, and documents
-    that are mostly benchmark text are dropped. Other rows stay as they are."""
-    columns = docs.columns
-    place = columns.index("text")
-    found = find_leaks(docs, benchmark)
-    found = found.where(F.col("n_hit") <= MAX_LEAKED * F.col("n_words"))
+    that are mostly benchmark text are dropped. Other rows stay as they are, null
+    and empty texts among them; an empty table gives an empty one."""
+    packed, columns = set_apart(docs)
+    found = find_leaks(packed, benchmark).where(F.col("n_hit") <= MAX_LEAKED * F.col("n_words"))
 
     def compute(batch: pa.RecordBatch) -> list:
         return [[
             _without(text, spans).decode() if spans else None if text is None else text.decode()
-            for text, spans in zip(utf8(batch.column(place)), batch.column("leak_spans").to_pylist(), strict=True)
+            for text, spans in zip(utf8(batch.column("text")), batch.column("leak_spans").to_pylist(), strict=True)
         ]]
 
-    at = found.columns.index("text")
-    assert at == place
     return add_columns(found, "text string", compute).select(*columns)

@@ -11,7 +11,6 @@ on a sample of at most ``SAMPLE_ROWS`` different texts, spread over the language
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from tillroll.llm.batches import add_columns
 FEATURES = 1 << 15
 SAMPLE_ROWS = 6000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -49,7 +47,7 @@ class LanguageModel:
         return odds / odds.sum()
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         chances = self.probabilities(ngrams(text))
         best = int(chances.argmax())

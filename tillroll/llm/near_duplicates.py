@@ -46,6 +46,9 @@ CELLS = 1 << 16
 # Candidates are compared by sketches of this size, this many texts with as many.
 SHORT_BYTES = 512
 BLOCK_TEXTS = 1024
+# Texts, or pairs of them, that a task unpacks at once.
+HELD_TEXTS = 4096
+HELD_PAIRS = 500
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -179,14 +182,15 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list:
         known: dict[int, np.ndarray] = {}
-        us, left = batch.column(0).to_pylist(), utf8(batch.column(1))
         out = []
-        for u, one, other in zip(us, left, utf8(batch.column(2)), strict=True):
-            if u not in known:
-                known = {u: shingle_set(one)}  # neighbouring rows mostly share u
-            a, b = known[u], shingle_set(other)
-            shared = len(a) + len(b) - len(np.union1d(a, b))
-            out.append(bool(shared) and shared >= SIMILARITY * (len(a) + len(b) - shared))
+        for start in range(0, batch.num_rows, HELD_PAIRS):
+            part = batch.slice(start, HELD_PAIRS)
+            for u, one, other in zip(part.column(0).to_pylist(), utf8(part.column(1)), utf8(part.column(2)), strict=True):
+                if u not in known:
+                    known = {u: shingle_set(one)}  # neighbouring rows mostly share u
+                a, b = known[u], shingle_set(other)
+                shared = len(a) + len(b) - len(np.union1d(a, b))
+                out.append(bool(shared) and shared >= SIMILARITY * (len(a) + len(b) - shared))
         return [out]
 
     checked = add_columns(both.select("u", "text_u", "text_v", "v"), "linked boolean", compute)
@@ -236,11 +240,24 @@ def _met_in_blocks(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     return cells.mapInArrow(_compare_cells, "u long, v long").distinct()
 
 
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``HELD_TEXTS`` texts, one row at least."""
+    for batch in batches:
+        texts = np.cumsum(batch.column("texts").value_lengths().to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = texts[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(texts, done + HELD_TEXTS, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of each row's texts that may be similar. All rows of a batch
-    are compared at once: every text with the next one, the one after it ..."""
+    """The pairs of each row's texts that may be similar. Rows with about
+    ``HELD_TEXTS`` texts are compared at once: every text with the next one, the
+    one after it ..."""
     part, whole = SIMILARITY.as_integer_ratio()
-    for batch in batches:
+    for batch in _dealt(batches):
         lists = batch.column("texts")
         texts = lists.flatten()
         node, n, component, own = (texts.field(i).to_numpy(zero_copy_only=False) for i in range(4))

@@ -28,7 +28,7 @@ from tillroll.llm.batches import add_columns, stage, utf8
 
 WINDOW = 2048
 END = 1  # the id behind each document
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 # Marks behind an ASCII letter or digit; an apostrophe may belong to the word.
 _MARKS = re.compile(rb"(?<=[a-z0-9])[!-&(-/:-@\[-`{-~]+")
 _tokenizers: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}

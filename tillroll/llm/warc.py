@@ -38,8 +38,11 @@ _PAGE = "urn:page:"
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary for these pages; empty if there are too few to fit one."""
-    rows = pages.where("length(html) > 0").select(F.substring("html", 1, DICTIONARY_CHARS).alias("html"), F.xxhash64("page_id", "url").alias("h"))
-    sample = [row.html.encode() for row in rows.orderBy("h", "html").limit(DICTIONARY_PAGES).collect()]
+    pages = pages.where("length(html) > 0").withColumn("h", F.xxhash64("page_id", "url"))
+    drawn = [row.h for row in pages.select("h").distinct().orderBy("h").limit(DICTIONARY_PAGES).collect()]
+    # Only the drawn pages' beginnings are sent, one for each hash.
+    starts = pages.where(F.col("h").isin(drawn)).select("h", F.substring("html", 1, DICTIONARY_CHARS).alias("html"))
+    sample = [row.html.encode() for row in starts.groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except zstandard.ZstdError:
