@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage gets the table that the one before it wrote, and all but the last
-return the columns of ``documents``:
+return the columns of ``documents``, also those named like a measure of the
+stages. An empty table gives an empty result:
 
 1. quality: documents that the quality rules reject go;
 2. near duplicates: of each group of similar documents the first stays;
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import stage
+from tillroll.llm.batches import set_apart, stage
 from tillroll.llm.compression import quality_rules
 from tillroll.llm.decontamination import remove_leaks
 from tillroll.llm.jobs import tokenizer_path
@@ -32,24 +33,30 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    columns = docs.columns
-    return quality_rules(docs).where("kept").select(*columns)
+    """The documents that pass the quality rules; null and empty texts don't."""
+    packed, columns = set_apart(docs)
+    return quality_rules(packed).where("kept").select(*columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group, that with the smallest id. Rows without an id
+    or without words have no group and stay."""
     groups = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents without passages of an earlier one; emptied ones go."""
     return _counted(cut_repeats(docs))
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents without benchmark passages; those that are mostly one go."""
     return _counted(remove_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in the training sequences."""
     return pack(docs, tokenizer_path())
 
 
