@@ -48,38 +48,57 @@ def has_number_shape(text: Column) -> Column:
     return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
 
 
+def without_exponent(text: Column) -> Column:
+    """A well-shaped number with its decimal point moved to where the exponent
+    puts it, and three decimals, the rest cut off. Only digits move, so the value
+    stays exact however many there are."""
+    sign = F.regexp_extract(text, r"^([+-]?)", 1)
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    digits = F.concat(F.lit(_ZEROS), whole, fraction, F.lit(_ZEROS))
+    # Nine digits of an exponent are as good as more: the number is 0 or too large.
+    exponent = F.regexp_extract(text, r"[eE]([+-]?0*[0-9]{0,9})", 1).try_cast("bigint")
+    point = F.greatest(F.lit(0), F.least(F.length(whole) + exponent + len(_ZEROS), F.length(digits) - 3)).cast("int")
+    return F.concat(sign, F.lit("0"), digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.lit(3)))
+
+
+# More places than any accepted number has.
+_ZEROS = "0" * 40
+
+
+def plain_number(text: Column) -> Column:
+    """A well-shaped number written without exponent."""
+    return F.when(text.contains("e") | text.contains("E"), without_exponent(text)).otherwise(text)
+
+
 def quantity_of(text: Column) -> Column:
-    """Quantity of a trimmed, well-shaped number: truncated toward zero as a
-    BIGINT, NULL when it does not fit in 64 bits. Without an exponent the
-    integer digits are cast directly, so long fractions cannot round up."""
+    """Quantity of a plain number: truncated toward zero as a BIGINT, NULL when it
+    does not fit in 64 bits. The integer digits are cast directly, so long
+    fractions cannot round up."""
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    scientific = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(text.contains("e") | text.contains("E"), scientific).otherwise(whole.try_cast("bigint"))
+    return F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits)).try_cast("bigint")
 
 
 def amount_of(text: Column) -> Column:
-    """Amount of a trimmed, well-shaped number, rounded to cents with halves
-    away from zero, as DECIMAL(38,2); NULL when too large to parse. The third
-    decimal alone decides, so further ones are cut off, not rounded first."""
+    """Amount of a plain number, rounded to cents with halves away from zero, as
+    DECIMAL(38,2); NULL when too large to parse. The third decimal alone decides,
+    so further ones are cut off, not rounded first."""
     exact = F.regexp_extract(text, r"^([+-]?[0-9]*\.?[0-9]{0,3})", 1).try_cast("decimal(38,3)")
-    scientific = text.try_cast("decimal(38,18)")
-    amount = F.when(text.contains("e") | text.contains("E"), F.round(scientific, 2).cast("decimal(38,2)"))
-    return amount.otherwise(F.round(exact, 2).cast("decimal(38,2)"))
+    return F.round(exact, 2).cast("decimal(38,2)")
 
 
 def quantity_value(field: Column) -> Column:
     """The number truncated toward zero as a BIGINT; NULL if it is not a number
     or does not fit in 64 bits."""
     text = trim_space(field)
-    return F.when(has_number_shape(text), quantity_of(text))
+    return F.when(has_number_shape(text), quantity_of(plain_number(text)))
 
 
 def amount_value(field: Column) -> Column:
     """The number rounded to cents as DECIMAL(38,2); NULL if it is not a number."""
     text = trim_space(field)
-    return F.when(has_number_shape(text), amount_of(text))
+    return F.when(has_number_shape(text), amount_of(plain_number(text)))
 
 
 def amount_in_range(value: Column) -> Column:

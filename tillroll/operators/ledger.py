@@ -33,11 +33,25 @@ def guard_keys(rows: DataFrame) -> DataFrame:
 def write_ledger(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write ledger rows partitioned by transaction date. The ``rebalance``
     hint lets adaptive execution split a very large date into several files
-    and merge small ones, instead of one task per date."""
+    and merge small ones, instead of one task per date. An ``upload_id`` is kept
+    with each row, as the upload it was taken from."""
+    origin = [c for c in rows.columns if c == "upload_id"]
     (
-        guard_keys(rows.select(*LEDGER_COLUMNS))
+        guard_keys(rows.select(*LEDGER_COLUMNS, *origin))
         .hint("rebalance", "transaction_date")
         .write.mode(mode)
         .partitionBy("transaction_date")
         .parquet(path)
     )
+
+
+# Of several rows of an id, the first by these columns is kept.
+REPAIR_ORDER = ("transaction_date", "category", "name", "quantity", "amount_excl_tax", "amount_inc_tax")
+
+
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """The first row of each id by ``REPAIR_ORDER``, with NULL behind all values.
+    One aggregation carries the whole row, so no id's rows are brought together."""
+    order = [part for c in REPAIR_ORDER for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = rows.groupBy("id").agg(F.min(F.struct(*order)).alias("row"))
+    return first.select("id", "row.*").select(*LEDGER_COLUMNS)

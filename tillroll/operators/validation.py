@@ -118,20 +118,17 @@ def classify(scanned: DataFrame) -> DataFrame:
         *[numbers.trim_space(F.col(c)).alias(f"{c}_text") for c in NUMERIC_COLUMNS],
     )
     missing = [f"{c}_missing" for c in NUMERIC_COLUMNS]
-    parsed = texts.select(
+    shaped = [
+        F.when(numbers.has_number_shape(F.col(c)), numbers.plain_number(F.col(c))).alias(c)
+        for c in (f"{name}_text" for name in NUMERIC_COLUMNS)
+    ]
+    parsed = texts.select(*keep, "category", "description", *missing, *shaped).select(
         *keep,
         "category",
         "description",
         *missing,
-        F.when(numbers.has_number_shape(F.col("quantity_text")), numbers.quantity_of(F.col("quantity_text"))).alias(
-            "quantity_value"
-        ),
-        *[
-            F.when(numbers.has_number_shape(F.col(f"{c}_text")), numbers.amount_of(F.col(f"{c}_text"))).alias(
-                f"{c}_value"
-            )
-            for c in NUMERIC_COLUMNS[1:]
-        ],
+        numbers.quantity_of(F.col("quantity_text")).alias("quantity_value"),
+        *[numbers.amount_of(F.col(f"{c}_text")).alias(f"{c}_value") for c in NUMERIC_COLUMNS[1:]],
     )
 
     def bad_amount(c: str) -> F.Column:

@@ -3,8 +3,8 @@
 One run takes a set of uploads (their metadata and their lines) and
 
 1. checks each loadable upload's header and splits its data lines into fields;
-2. classifies every row (reject reason or typed values) and stages the result
-   once as Parquet in the lake, cutting the lineage so that later steps and
+2. classifies every row (reject reason or typed values) and writes the result
+   once to the lake's deliveries, cutting the lineage so that later steps and
    executor retries read the parsed rows instead of re-parsing the text;
 3. then, as concurrent Spark jobs over the staged rows:
    * writes the rejects to the quarantine table;
@@ -19,7 +19,8 @@ One run takes a set of uploads (their metadata and their lines) and
    appended rows.
 
 Re-running over the same uploads appends nothing: every id it would add is
-already in the ledger, and every other output is replaced, not doubled.
+already in the ledger, and every other output is replaced, not doubled. Uploads
+that were withdrawn from the lake are left out.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import dedup, ledger, manifest, validation
-from tillroll.schemas import LEDGER_COLUMNS
-from tillroll.sources.lake import Lake, ledger_table, path_exists, read_ledger
+from tillroll.schemas import LEDGER_COLUMNS, UPLOAD_SCHEMA
+from tillroll.sources.lake import Lake, ledger_table, path_exists, read_ledger, withdrawn_uploads
 
 ARRIVAL_ORDER = manifest.ARRIVAL_ORDER
 
@@ -64,6 +65,24 @@ CLEAN_SCHEMA = T.StructType(
         *_PARTITION_FIELDS,
     ]
 )
+ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        *CLEAN_SCHEMA.fields[2:7],
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+CHECKED_SCHEMA = T.StructType(
+    [
+        *UPLOAD_SCHEMA.fields,
+        T.StructField("business_date", T.DateType()),
+        T.StructField("header_ok", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 @dataclass
@@ -156,6 +175,7 @@ def clean_rows_of_latest(latest: DataFrame, clean: DataFrame) -> DataFrame:
         "month",
         "day",
         "file_name",
+        "upload_id",
         "line_no",
         "id",
         "category",
@@ -166,6 +186,31 @@ def clean_rows_of_latest(latest: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def clean_table(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The clean rows of the uploads that the archive holds. A replacement without
+    clean rows leaves the files of the upload before it; their rows don't count."""
+    schema = T.StructType([T.StructField("upload_id", T.LongType()), *CLEAN_SCHEMA.fields])
+    held = spark.read.schema(ARCHIVE_SCHEMA).parquet(lake.archive).select("file_name", "upload_id")
+    held = held.join(withdrawn_uploads(spark, lake), "upload_id", "left_anti")
+    rows = spark.read.schema(schema).parquet(lake.clean).where("line_no is not null")
+    return rows.join(held, ["file_name", "upload_id"], "left_semi").select(*schema.names)
+
+
+def deliveries(spark: SparkSession, lake: Lake, ids: DataFrame | None = None) -> DataFrame:
+    """The loadable rows of every upload in ``lake`` that was not withdrawn, with
+    their upload and its arrival; ``ids(id)`` narrows them down. Rows of an upload
+    that several runs took in are read from one of them."""
+    uploads = spark.read.schema(CHECKED_SCHEMA).parquet(lake.uploads)
+    uploads = uploads.join(withdrawn_uploads(spark, lake), "upload_id", "left_anti")
+    values = F.struct(*[c for c in uploads.columns if c != "upload_id"])
+    uploads = uploads.groupBy("upload_id").agg(F.min_by(values, "batch_id").alias("u")).select("upload_id", "u.*")
+    rows = spark.read.schema(ROW_SCHEMA).parquet(lake.deliveries)
+    if ids is not None:
+        rows = rows.join(ids.select("id").distinct(), "id", "left_semi")
+    clean = rows.join(uploads.select("upload_id", "batch_id"), ["upload_id", "batch_id"], "left_semi")
+    return dedup.to_ledger_rows(dedup.unique_rows(validation.clean_of(clean)), uploads)
+
+
 def reconciliation(
     checked: DataFrame, rows: DataFrame, duplicates: DataFrame, appended: DataFrame
 ) -> DataFrame:
@@ -208,6 +253,7 @@ def ingest(
     order: tuple[str, ...] = ARRIVAL_ORDER,
     batch_id: int | None = None,
     work_dir: str | None = None,
+    contents: DataFrame | None = None,
 ) -> IngestResult:
     """Run the ingest over ``uploads`` and their ``lines`` into ``lake``.
 
@@ -217,17 +263,19 @@ def ingest(
     follows from the set of uploads, so a replay replaces its own output too
     and runs over other uploads leave it alone. ``work_dir``
     holds the staged tables; a retry that passes the same folder reuses the
-    decisions already staged there."""
+    decisions already staged there. ``contents`` (upload_id, content) holds the
+    bytes to archive where the lines don't tell them, as with files."""
     work_dir = work_dir or lake.staging(f"run-{uuid.uuid4().hex}")
     if batch_id is None:
         batch_id = uploads.agg(F.bit_xor(F.xxhash64("upload_id"))).first()[0] or 0
 
+    if path_exists(spark, lake.withdrawn):
+        uploads = uploads.join(withdrawn_uploads(spark, lake), "upload_id", "left_anti")
     checked = validation.header_check(manifest.landing_manifest(uploads), lines).cache()
-    rows = stage(
-        spark,
-        validation.classify(validation.csv_scan_checked(checked, lines)),
-        f"{work_dir}/rows",
-    )
+    delivered = f"{lake.deliveries}/batch_id={batch_id}"
+    rows = validation.classify(validation.csv_scan_checked(checked, lines))
+    _write(rows, delivered, mode="overwrite")
+    rows = spark.read.schema(rows.schema).parquet(delivered)
 
     rejects = validation.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
     latest = latest_upload_per_name(checked)
@@ -246,11 +294,15 @@ def ingest(
         new = ledger.new_rows(candidates, ledger_table(spark, lake))
         staged["appended"] = stage(spark, new, appended_path)
 
+    taken = checked.withColumn("batch_id", F.lit(batch_id)).select(*CHECKED_SCHEMA.names)
+    archived = archive_content(latest, lines) if contents is None else latest.join(contents, "upload_id")
+
     # The side outputs and the rows to append depend only on the staged rows,
     # so they run as concurrent Spark jobs; each is an independent write.
     run_concurrently(
+        lambda: write_partitioned(taken, lake.uploads, ["batch_id"]),
         lambda: write_partitioned(rejects, lake.quarantine, ["batch_id"]),
-        lambda: write_partitioned(archive_content(latest, lines), lake.archive, ARCHIVE_PARTITIONS),
+        lambda: write_partitioned(archived, lake.archive, ARCHIVE_PARTITIONS),
         lambda: write_partitioned(clean_rows_of_latest(latest, clean), lake.clean, ARCHIVE_PARTITIONS),
         stage_appended,
     )

@@ -9,9 +9,12 @@ the same results in plain SQL (DuckDB dialect) for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import approx, dedup, ledger, manifest, quality, validation
+from tillroll.plans import ingest as run
 from tillroll.sources import tables
+from tillroll.sources.lake import Lake, fresh_folder
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +109,10 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scanned rows that fail a rule, with the first failing reason."""
-    return validation.reject_rows(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
+    """Scanned rows that fail a rule, with the first failing reason, as written
+    to a new quarantine table."""
+    rejects = validation.reject_rows(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
+    return run.stage(spark, rejects, Lake.fresh(spark, "rejects").quarantine)
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,12 +122,15 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows and affected uploads per reason."""
-    return validation.reject_reason_summary(reject_rows(spark, tables_dir))
+    rejects = validation.reject_rows(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
+    return validation.reject_reason_summary(rejects)
 
 
 def drop_duplicated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every copy of an id repeated within one upload, with the copy count."""
-    return dedup.duplicated_rows(coerce_types(spark, tables_dir))
+    """Every copy of an id repeated within one upload, with the copy count. The
+    ids are counted and then looked up, so the parsed rows are staged."""
+    clean = coerce_types(spark, tables_dir).select("upload_id", "line_no", "id")
+    return dedup.duplicated_rows(run.stage(spark, clean, fresh_folder(spark, "clean-ids")))
 
 
 def loadable_batch(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -134,8 +142,33 @@ def loadable_batch(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every loadable upload's batch: validated, cast, deduplicated, dated and renamed."""
-    batch = loadable_batch(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir))
+    """Every loadable upload's batch: validated, cast, deduplicated, dated and renamed.
+
+    The lines are parsed once into a new lake, which also gets the clean rows of
+    each upload, before duplicates are dropped, by business date and file name,
+    and the rejected rows in its quarantine."""
+    lake = Lake.fresh(spark, "batches")
+    uploads, lines = tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir)
+    checked = validation.header_check(manifest.landing_manifest(uploads), lines)
+    rows = run.stage(spark, validation.classify(validation.csv_scan_checked(checked, lines)), lake.deliveries)
+    clean = validation.clean_of(rows)
+    date = F.col("business_date")
+    files = checked.select(
+        "upload_id", F.year(date).alias("year"), F.month(date).alias("month"), F.dayofmonth(date).alias("day"), "file_name"
+    )
+    run.run_concurrently(
+        lambda: run.stage(spark, validation.rejects_of(rows), lake.quarantine),
+        lambda: run.write_partitioned(clean.join(files, "upload_id"), lake.clean, run.ARCHIVE_PARTITIONS),
+    )
+    return _batch_columns(dedup.to_ledger_rows(dedup.unique_rows(clean), checked))
+
+
+def _parsed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows as a plan that writes nothing."""
+    return _batch_columns(loadable_batch(tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir)))
+
+
+def _batch_columns(batch: DataFrame) -> DataFrame:
     return batch.select(
         "upload_id",
         "id",
@@ -151,13 +184,13 @@ def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_ids_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming rows whose id is already in the ledger, and whether values match."""
     return quality.history_ids_redelivered(
-        transform_batch(spark, tables_dir), tables.history(spark, tables_dir)
+        _parsed_batch(spark, tables_dir), tables.history(spark, tables_dir)
     )
 
 
 def conflicting_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered with differing values across uploads and the ledger."""
-    return quality.conflicting_ids(transform_batch(spark, tables_dir), tables.history(spark, tables_dir))
+    return quality.conflicting_ids(_parsed_batch(spark, tables_dir), tables.history(spark, tables_dir))
 
 
 
@@ -178,7 +211,7 @@ def new_ids_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     lacks, with the upload that delivered it."""
     uploads = tables.uploads(spark, tables_dir)
     batch = loadable_batch(uploads, tables.lines(spark, tables_dir))
-    first = dedup.first_delivery(batch)
+    first = run.stage(spark, dedup.first_delivery(batch), fresh_folder(spark, "first-deliveries"))
     new = ledger.new_rows(first, tables.history(spark, tables_dir))
     return new.select("upload_id", "id", "category", "name", "quantity", "amount_excl_tax", "amount_inc_tax", "transaction_date")
 
@@ -186,7 +219,7 @@ def new_ids_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def require_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loadable batch passed through the load guard, which fails the job if
     a row lacks its id or transaction date."""
-    return ledger.guard_keys(transform_batch(spark, tables_dir))
+    return ledger.guard_keys(_parsed_batch(spark, tables_dir))
 
 
 def upload_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

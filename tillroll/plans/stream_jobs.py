@@ -33,7 +33,7 @@ def _ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _streamed_ingest(spark: SparkSession, tables_dir: str) -> Lake:
     lake = Lake.fresh(spark, "stream-ingest", base=(tables.table_path(tables_dir, tables.HISTORY),))
-    query = us.start_ingest(spark, _uploads(spark, tables_dir), tables.lines(spark, tables_dir), lake)
+    query = us.start_ingest(spark, _uploads(spark, tables_dir), lambda: tables.lines(spark, tables_dir), lake)
     us.run_to_end(spark, query)
     return lake
 
@@ -90,6 +90,6 @@ def stream_late_upload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload with a good header: data rows and rejects, counted as uploads stream in."""
     lake = Lake.fresh(spark, "stream-rejects")
-    query = us.start_reject_monitor(spark, _uploads(spark, tables_dir), tables.lines(spark, tables_dir), lake)
+    query = us.start_reject_monitor(spark, _uploads(spark, tables_dir), lambda: tables.lines(spark, tables_dir), lake)
     us.run_to_end(spark, query)
     return us.reject_monitor(spark, lake)

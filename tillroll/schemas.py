@@ -39,6 +39,9 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+# The upload that a ledger row was taken from; older rows have none.
+ORIGIN = T.StructField("upload_id", T.LongType())
+
 UPLOAD_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),

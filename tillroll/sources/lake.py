@@ -11,8 +11,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tillroll.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from tillroll.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, ORIGIN
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,6 +81,21 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def uploads(self) -> str:
+        """Every upload ever taken in, by run."""
+        return f"{self.root}/uploads"
+
+    @property
+    def deliveries(self) -> str:
+        """The parsed rows of every upload, by run."""
+        return f"{self.root}/deliveries"
+
+    @property
+    def withdrawn(self) -> str:
+        """Uploads taken back."""
+        return f"{self.root}/withdrawn"
+
     @property
     def reconciliation(self) -> str:
         return f"{self.root}/reconciliation"
@@ -99,6 +115,22 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
+def read_origins(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's own ledger rows with the ``upload_id`` each was taken from."""
+    schema = T.StructType([*LEDGER_SCHEMA.fields, ORIGIN])
+    if not path_exists(spark, lake.ledger):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(lake.ledger).select(*schema.names)
+
+
+def withdrawn_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(upload_id) of the uploads taken back."""
+    schema = T.StructType([ORIGIN])
+    if not path_exists(spark, lake.withdrawn):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(lake.withdrawn).distinct()
+
+
 def ledger_table(spark: SparkSession, lake: Lake) -> DataFrame:
     """The whole ledger of ``lake``: its base snapshots plus its own table."""
     ledger = read_ledger(spark, lake.ledger)
