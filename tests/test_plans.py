@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tablecheck import tables_dir
-from tillroll.operators import dedup, ledger, reports
+from tillroll.operators import dedup, ledger, reports, validation
 from tillroll.plans import landing_reports, ledger_reports
 from tillroll.schemas import LEDGER_SCHEMA
 
@@ -13,6 +13,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def landing(spark):
+    return [spark.read.parquet(f"{tables_dir()}/{name}.parquet") for name in ("upload_files", "landing_lines")]
+
+
 def test_product_filter_and_columns_reach_the_scan(spark):
     text = plan(ledger_reports.cumulated_balance(spark, tables_dir()))
     assert "PushedFilters: [IsNotNull(name), EqualTo(name,Lumo Halo Speaker Mini)]" in text
@@ -30,8 +34,8 @@ def test_no_python_in_ledger_and_landing_reports(spark):
     for df in [
         ledger_reports.balance_by_product_date(spark, folder),
         landing_reports.conflicting_ids(spark, folder),
-        landing_reports.transform_batch(spark, folder),
-        landing_reports.reject_rows(spark, folder),
+        landing_reports.loadable_batch(*landing(spark)),
+        validation.reject_rows(*landing(spark)),
     ]:
         text = plan(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
@@ -44,10 +48,7 @@ def test_python_udf_sees_distinct_names_only(spark):
 
 
 def test_first_delivery_is_an_aggregation_not_a_window(spark):
-    batch = landing_reports.loadable_batch(
-        spark.read.parquet(f"{tables_dir()}/upload_files.parquet"),
-        spark.read.parquet(f"{tables_dir()}/landing_lines.parquet"),
-    )
+    batch = landing_reports.loadable_batch(*landing(spark))
     text = plan(dedup.first_delivery(batch))
     assert "Window" not in text
     assert "partial_min" in text
@@ -79,10 +80,10 @@ def test_new_rows_may_be_shuffled(spark):
 
 
 def test_each_line_is_parsed_once(spark):
-    text = plan(landing_reports.transform_batch(spark, tables_dir()))
+    text = plan(landing_reports.loadable_batch(*landing(spark)))
     scans = [x for x in text.splitlines() if "FileScan" in x and "line_text" in x]
     assert len(scans) == 2  # the header lines and the data lines
-    joins = [x for x in plan(landing_reports.reject_rows(spark, tables_dir())).splitlines() if "HashJoin" in x or "MergeJoin" in x]
+    joins = [x for x in plan(validation.reject_rows(*landing(spark))).splitlines() if "HashJoin" in x or "MergeJoin" in x]
     assert joins and not any("regexp" in x for x in joins)
 
 

@@ -10,9 +10,9 @@ from tillroll.operators import approx, reports
 from tillroll.plans import ledger_reports
 from tillroll.schemas import LEDGER_SCHEMA
 
-A = dt.date(2001, 1, 1)
-B = dt.date(2001, 2, 1)
-P = "Amazon Echo Dot"
+A = dt.date(2024, 5, 30)
+B = dt.date(2024, 6, 11)
+P = "Clay Mug"
 
 
 def ledger(spark, rows):
@@ -36,33 +36,27 @@ def test_empty_ledger(spark):
 
 
 def test_counts_and_totals(spark):
-    df = ledger(spark, [("SELL", P, "479.94", A), ("BUY", P, "539.94", A)])
-    assert one(reports.count_by_date(df, A)) == 2
-    assert one(reports.count_by_date(df, dt.date(2000, 1, 1))) == 0
-    assert one(reports.sum_amount(df)) == Decimal("1019.88")
-    df = ledger(spark, [("SELL", P, None, A), ("BUY", P, "539.94", A)])
-    assert one(reports.sum_amount(df)) == Decimal("539.94")
-    df = ledger(spark, [("SELL", P, "479.94", A), ("SELL", P, "959.94", A), ("BUY", P, "539.94", B)])
-    assert (one(reports.count_by_date(df, A)), one(reports.count_by_date(df, B))) == (2, 1)
-    assert one(reports.sum_amount(df)) == Decimal("1979.82")
-    assert one(reports.sum_sell_amount(df)) == Decimal("1439.88")
+    rows = [("SELL", P, "3.10", A), ("BUY", "Tin Lamp", "0.45", A), ("SELL", "Tin Lamp", "17.05", B), ("VOID", P, "2.00", B), ("SELL", P, None, A)]
+    df = ledger(spark, rows)
+    assert [one(reports.count_by_date(df, day)) for day in (A, B, B + dt.timedelta(1))] == [3, 2, 0]
+    assert one(reports.count_all(df)) == 5
+    assert one(reports.sum_amount(df)) == Decimal("22.60")
+    assert one(reports.sum_sell_amount(df)) == Decimal("20.15")
 
 
 def test_balances(spark):
-    df = ledger(spark, [("SELL", P, "120", A), ("BUY", P, "60", A)])
-    assert [tuple(r) for r in reports.cumulated_balance(df, P).collect()] == [(A, Decimal("60.00"), Decimal("60.00"))]
-    df = ledger(spark, [("SELL", P, "120", A), ("SELL", P, "36", A), ("BUY", P, "60", B)])
-    assert [tuple(r) for r in reports.cumulated_balance(df, P).collect()] == [
-        (A, Decimal("156.00"), Decimal("156.00")),
-        (B, Decimal("-60.00"), Decimal("96.00")),
-    ]
-    df = ledger(spark, [("SELL", P, "120", A), ("SELL", P, "36", A), ("BUY", "Other", "60", B)])
-    assert [tuple(r) for r in reports.balance_by_date(df, P).collect()] == [(A, Decimal("156.00"))]
-    assert reports.balance_by_date(ledger(spark, [("SELL", "Other", "1", A)]), P).count() == 0
+    days = [A + dt.timedelta(i) for i in range(3)]
+    rows = [("BUY", P, "8.25", days[2]), ("SELL", P, "4.00", days[0]), ("BUY", P, "5.50", days[0]), ("SELL", P, "11.75", days[1])]
+    df = ledger(spark, rows + [("SELL", "Tin Lamp", "900", days[1])])
+    daily = [Decimal("-1.50"), Decimal("11.75"), Decimal("-8.25")]
+    assert [tuple(r) for r in reports.balance_by_date(df, P).collect()] == list(zip(days, daily, strict=True))
+    running = [r.cumulated_balance for r in reports.cumulated_balance(df, P).collect()]
+    assert running == [Decimal("-1.50"), Decimal("10.25"), Decimal("2.00")]
+    assert reports.balance_by_date(df, P.lower()).count() == 0
 
 
 def test_null_balance_keeps_running_total_null(spark):
-    days = [dt.date(2001, 1, d) for d in (1, 2, 3)]
+    days = [dt.date(2024, 5, d) for d in (4, 6, 9)]
     df = ledger(spark, [("SELL", P, "10", days[0]), ("SELL", P, None, days[1]), ("SELL", P, "5", days[2])])
     got = [tuple(r)[1:] for r in reports.cumulated_balance(df, P).collect()]
     assert got == [(Decimal("10.00"), Decimal("10.00")), (None, None), (Decimal("5.00"), Decimal("15.00"))]
