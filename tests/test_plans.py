@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tablecheck import tables_dir
-from tillroll.operators import dedup, ledger, reports, validation
+from tillroll.operators import dedup, ledger, quality, reports, validation
 from tillroll.plans import landing_reports, ledger_reports
 from tillroll.schemas import LEDGER_SCHEMA
 
@@ -42,7 +42,7 @@ def test_no_python_in_ledger_and_landing_reports(spark):
 
 
 def test_python_udf_sees_distinct_names_only(spark):
-    text = plan(ledger_reports.name_variants(spark, tables_dir()))
+    text = plan(quality.canonical_names(spark.read.parquet(f"{tables_dir()}/ledger_history.parquet")))
     assert "ArrowEvalPython" in text
     assert text.index("ArrowEvalPython") < text.rindex("HashAggregate")
 

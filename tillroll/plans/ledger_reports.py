@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, quality, reports
+from tillroll.operators import approx, quality, reports, stock
+from tillroll.plans.ingest import stage
 from tillroll.sources import tables
-from tillroll.sources.lake import read_ledger
+from tillroll.sources.lake import fresh_folder, read_ledger
 
 SIGNED = (
     "CASE WHEN category = 'SELL' THEN amount_inc_tax "
@@ -318,9 +319,19 @@ FROM ledger_history
 """
 
 
+def staged_names(spark: SparkSession, ledger: DataFrame) -> DataFrame:
+    """The distinct names of ``ledger`` with their canonical forms, written once."""
+    return stage(spark, quality.canonical_names(ledger), fresh_folder(spark, "names"))
+
+
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product names that differ only in case, spacing or Unicode form."""
-    return quality.name_variants(tables.history(spark, tables_dir))
+    return quality.name_variants(staged_names(spark, tables.history(spark, tables_dir)))
+
+
+def cost_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's monthly sales, and what the units sold had cost when bought."""
+    return stock.cost_of_sales(tables.history(spark, tables_dir))
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
