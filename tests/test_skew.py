@@ -66,13 +66,16 @@ def test_hot_product_running_totals(spark):
 
 
 def test_previous_upload_of_a_much_reused_name(spark):
-    from tillroll.operators.manifest import previous_upload_of_name
+    from tillroll.operators.manifest import previous_upload_of_name, uploads_in_ranges
+    from tillroll.plans.ingest import stage
+    from tillroll.sources.lake import fresh_folder
 
     t0 = dt.datetime(2023, 1, 1)
     # Made-up uploads: a third reuse one name, with ties on the upload time.
     rows = [(i, "retail_export.csv" if i % 3 == 0 else f"retail_{i % 7 + 1}_1_2023.csv", t0 + dt.timedelta(minutes=i // 2)) for i in range(300)]
     df = spark.createDataFrame(rows, UPLOAD_SCHEMA)
-    got = {r.upload_id: r.previous_upload_id for r in previous_upload_of_name(df, partitions=7).collect()}
+    ranged = stage(spark, uploads_in_ranges(df, partitions=7), fresh_folder(spark, "test-ranges"))
+    got = {r.upload_id: r.previous_upload_id for r in previous_upload_of_name(ranged).collect()}
     frame = pd.DataFrame(rows, columns=["upload_id", "file_name", "uploaded_at"]).sort_values(["file_name", "uploaded_at", "upload_id"])
     frame["previous"] = frame.groupby("file_name").upload_id.shift(1)
     want = {int(r.upload_id): (None if pd.isna(r.previous) else int(r.previous)) for r in frame.itertuples()}

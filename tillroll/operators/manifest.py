@@ -68,32 +68,35 @@ def upload_lag_hours(uploads: DataFrame) -> DataFrame:
     return loadable_uploads(uploads).withColumn("lag_hours", micros.cast("double") / F.lit(3.6e9))
 
 
-def previous_upload_of_name(uploads: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each upload with ``previous_upload_id``: the latest earlier upload (in
-    arrival order) with the same file name, or NULL.
+NAME_ORDER = ("file_name", *ARRIVAL_ORDER)
+
+
+def uploads_in_ranges(uploads: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Uploads dealt out by ranges of name and arrival, each with the number
+    ``part`` of its range. Spark finds the ranges anew for each run of this plan,
+    so write the result before reading it more than once."""
+    count = partitions or int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return uploads.select(*NAME_ORDER).repartitionByRange(count, *NAME_ORDER).withColumn("part", F.spark_partition_id())
+
+
+def previous_upload_of_name(ranged: DataFrame) -> DataFrame:
+    """Each upload of the written :func:`uploads_in_ranges` with
+    ``previous_upload_id``: the latest earlier upload (in arrival order) with the
+    same file name, or NULL.
 
     A window partitioned by name would put every upload of a much-reused name
-    in one task. Instead the uploads are range-partitioned by (name, arrival),
-    which splits a large name over several tasks; ``lag`` runs inside each
-    range, and the first row of a range takes the last row of the nearest
+    in one task. Ranges split a large name over several tasks; ``lag`` runs inside
+    each range, and the first row of a range takes the last row of the nearest
     non-empty range before it. That boundary table has one row per range, so
     broadcasting it is bounded by the partition count."""
-    keys = ["file_name", *ARRIVAL_ORDER]
-    spark = uploads.sparkSession
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        uploads.select(*keys)
-        .repartitionByRange(count, *keys)
-        .withColumn("part", F.spark_partition_id())
-    )
-    in_range = Window.partitionBy("part").orderBy(*keys)
+    in_range = Window.partitionBy("part").orderBy(*NAME_ORDER)
     local = ranged.select(
-        *keys,
+        *NAME_ORDER,
         "part",
         F.lag("file_name").over(in_range).alias("lag_name"),
         F.lag("upload_id").over(in_range).alias("lag_id"),
     )
-    last_of_range = ranged.groupBy("part").agg(F.max(F.struct(*keys)).alias("last"))
+    last_of_range = ranged.groupBy("part").agg(F.max(F.struct(*NAME_ORDER)).alias("last"))
     before = last_of_range.select(
         "part", F.lag("last").over(Window.orderBy("part")).alias("before")
     )
@@ -104,7 +107,7 @@ def previous_upload_of_name(uploads: DataFrame, partitions: int | None = None) -
     return joined.select("upload_id", "file_name", "uploaded_at", previous.alias("previous_upload_id"))
 
 
-def replaced_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def replaced_uploads(ranged: DataFrame, lines: DataFrame) -> DataFrame:
     """Uploads that reuse the name of an earlier upload, whether the bytes match.
 
     The previous upload of a name comes from ``previous_upload_of_name``. The
@@ -112,7 +115,7 @@ def replaced_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     unique key, so a large file spreads evenly - and counts lines that differ
     or exist on one side only."""
     pairs = (
-        previous_upload_of_name(uploads)
+        previous_upload_of_name(ranged)
         .where(F.col("previous_upload_id").isNotNull())
         .select("upload_id", "file_name", "previous_upload_id")
     )

@@ -76,9 +76,9 @@ def approx_upload_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def replaced_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads reusing an earlier upload's name, and whether the bytes are the same."""
-    return manifest.replaced_uploads(
-        tables.uploads(spark, tables_dir), tables.lines(spark, tables_dir)
-    )
+    ranged = manifest.uploads_in_ranges(tables.uploads(spark, tables_dir))
+    ranged = run.stage(spark, ranged, fresh_folder(spark, "upload-ranges"))
+    return manifest.replaced_uploads(ranged, tables.lines(spark, tables_dir))
 
 
 REPLACED_UPLOADS_SQL = """
