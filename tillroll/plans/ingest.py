@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from tillroll.operators import dedup, ledger, manifest, validation
 from tillroll.schemas import LEDGER_COLUMNS, UPLOAD_SCHEMA
 from tillroll.sources.lake import Lake, ledger_table, path_exists, read_ledger, withdrawn_uploads
+from tillroll.sources.merging import finish_merge
 
 ARRIVAL_ORDER = manifest.ARRIVAL_ORDER
 
@@ -266,6 +267,7 @@ def ingest(
     decisions already staged there. ``contents`` (upload_id, content) holds the
     bytes to archive where the lines don't tell them, as with files."""
     work_dir = work_dir or lake.staging(f"run-{uuid.uuid4().hex}")
+    finish_merge(spark, lake.ledger, work_dir)
     if batch_id is None:
         batch_id = uploads.agg(F.bit_xor(F.xxhash64("upload_id"))).first()[0] or 0
 

@@ -108,19 +108,35 @@ class Lake:
         return f"{self.root}/_staging/{name}"
 
 
+ORIGIN_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, ORIGIN])
+
+
+def merged_path(ledger: str) -> str:
+    """Where a merge of the files of ``ledger`` keeps its dates until it has ended."""
+    return f"{ledger}_merged"
+
+
+def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The ledger table at ``path``; an absent table reads as empty. The dates of a
+    merge of files that was stopped are read from the merge's own table."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    if path_exists(spark, merged_path(path)):
+        merged = spark.read.schema(schema).parquet(merged_path(path)).select(*schema.names)
+        dates = merged.select("transaction_date").distinct()
+        rows = rows.join(dates, "transaction_date", "left_anti").select(*schema.names).unionByName(merged)
+    return rows
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table at ``path``; an absent table reads as empty."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
+    return read_rows(spark, path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
 
 
 def read_origins(spark: SparkSession, lake: Lake) -> DataFrame:
     """The lake's own ledger rows with the ``upload_id`` each was taken from."""
-    schema = T.StructType([*LEDGER_SCHEMA.fields, ORIGIN])
-    if not path_exists(spark, lake.ledger):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(lake.ledger).select(*schema.names)
+    return read_rows(spark, lake.ledger, ORIGIN_SCHEMA)
 
 
 def withdrawn_uploads(spark: SparkSession, lake: Lake) -> DataFrame:
