@@ -36,7 +36,7 @@ AMOUNT_LIMIT = 10**16
 
 
 def trim_space(field: Column) -> Column:
-    return F.regexp_replace(field, r"^\s+|\s+$", "")
+    return F.btrim(field, F.lit(" \t\n\x0b\f\r"))
 
 
 def is_missing(field: Column) -> Column:
@@ -75,9 +75,8 @@ def quantity_of(text: Column) -> Column:
     """Quantity of a plain number: truncated toward zero as a BIGINT, NULL when it
     does not fit in 64 bits. The integer digits are cast directly, so long
     fractions cannot round up."""
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    return F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits)).try_cast("bigint")
+    whole = F.substring_index(text, ".", 1)
+    return F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint"))
 
 
 def amount_of(text: Column) -> Column:

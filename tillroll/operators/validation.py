@@ -109,26 +109,26 @@ def classify(scanned: DataFrame) -> DataFrame:
     Each numeric field is trimmed, shape-checked and parsed once. The result
     passes through ``inline``, which later filters on ``reason`` can't cross;
     otherwise they would repeat the parsing down in the join's condition."""
-    keep = ["upload_id", "line_no", "id", "field_count"]
+    fields = F.array(*[F.col(c) for c in NUMERIC_COLUMNS])
+    # One function for all three fields keeps the code that Spark generates small.
+    plain = F.transform(
+        F.transform(fields, numbers.trim_space),
+        lambda text: F.when(numbers.has_number_shape(text), numbers.plain_number(text)),
+    )
     texts = scanned.select(
-        *keep,
+        "upload_id",
+        "line_no",
+        "id",
+        "field_count",
         _text_or_null("category").alias("category"),
         _text_or_null("description").alias("description"),
         *[numbers.is_missing(F.col(c)).alias(f"{c}_missing") for c in NUMERIC_COLUMNS],
-        *[numbers.trim_space(F.col(c)).alias(f"{c}_text") for c in NUMERIC_COLUMNS],
+        plain.alias("plain"),
     )
-    missing = [f"{c}_missing" for c in NUMERIC_COLUMNS]
-    shaped = [
-        F.when(numbers.has_number_shape(F.col(c)), numbers.plain_number(F.col(c))).alias(c)
-        for c in (f"{name}_text" for name in NUMERIC_COLUMNS)
-    ]
-    parsed = texts.select(*keep, "category", "description", *missing, *shaped).select(
-        *keep,
-        "category",
-        "description",
-        *missing,
-        numbers.quantity_of(F.col("quantity_text")).alias("quantity_value"),
-        *[numbers.amount_of(F.col(f"{c}_text")).alias(f"{c}_value") for c in NUMERIC_COLUMNS[1:]],
+    parsed = texts.select(
+        *[c for c in texts.columns if c != "plain"],
+        numbers.quantity_of(F.col("plain")[0]).alias("quantity_value"),
+        *[numbers.amount_of(F.col("plain")[i]).alias(f"{NUMERIC_COLUMNS[i]}_value") for i in (1, 2)],
     )
 
     def bad_amount(c: str) -> F.Column:
