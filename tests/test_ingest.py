@@ -228,3 +228,17 @@ def test_staged_reconciliation_equals_the_ingest_account(spark, inputs, lake, sc
     written = run.ingest(spark, uploads, lines, lake).reconciliation.drop("batch_id")
     staged = run.plan_reconciliation(uploads, lines, history, work_dir=os.path.join(scratch, f"rec-{uuid.uuid4().hex}"))
     assert _rows(staged, staged.columns) == _rows(written, staged.columns)
+
+
+def test_small_files_are_written_by_many_tasks(spark, scratch):
+    days = "explode(sequence(date'2023-01-01', date'2023-02-28')) as day"
+    rows = spark.range(3).selectExpr("id as upload_id", days).selectExpr(
+        "upload_id", "year(day) as year", "month(day) as month", "day(day) as day", "concat('f', upload_id) as file_name"
+    )
+    path = os.path.join(scratch, f"files-{uuid.uuid4().hex}")
+    run.write_file_folders(rows, path)
+    written = spark.read.parquet(path).selectExpr("*", "regexp_extract(_metadata.file_name, 'part-([0-9]+)', 1) as task")
+    assert written.count() == 3 * 59
+    assert written.select("task").distinct().count() > 4
+    by_day = written.groupBy("year", "month", "day").agg({"task": "approx_count_distinct"}).collect()
+    assert sum(row[3] > 1 for row in by_day) < 8

@@ -158,7 +158,7 @@ def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run.run_concurrently(
         lambda: run.stage(spark, validation.rejects_of(rows), lake.quarantine),
-        lambda: run.write_partitioned(clean.join(files, "upload_id"), lake.clean, run.ARCHIVE_PARTITIONS),
+        lambda: run.write_file_folders(clean.join(files, "upload_id"), lake.clean),
     )
     return _batch_columns(dedup.to_ledger_rows(dedup.unique_rows(clean), checked))
 
