@@ -242,3 +242,32 @@ def test_small_files_are_written_by_many_tasks(spark, scratch):
     assert written.select("task").distinct().count() > 4
     by_day = written.groupBy("year", "month", "day").agg({"task": "approx_count_distinct"}).collect()
     assert sum(row[3] > 1 for row in by_day) < 8
+
+
+def test_archive_has_a_folder_for_each_date(spark, inputs, lake):
+    uploads, lines, _ = inputs
+    run.ingest(spark, uploads, lines, lake)
+    for path in (lake.archive, lake.clean):
+        places = {r[0].split(path)[1] for r in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()}
+        assert places and all(place.count("/") == 4 for place in places)
+
+
+@pytest.mark.parametrize("stop", [False, True])
+def test_replaced_file_leaves_others_of_its_date(spark, inputs, lake, monkeypatch, stop):
+    uploads, lines, _ = inputs
+    other = spark.createDataFrame([(10, "shop_02_03_2023.csv", T0)], UPLOAD_SCHEMA)
+    more = lines.unionByName(lines.where("upload_id = 3").selectExpr("10L as upload_id", "line_no", "line_text"))
+    run.ingest(spark, uploads.where("upload_id = 3").unionByName(other), more, lake)
+    if stop:
+        # The run ends when the new dates are complete but not yet in the tables.
+        with monkeypatch.context() as patch:
+            patch.setattr(run, "_end_replacement", lambda *_: None)
+            run.ingest(spark, uploads.where("upload_id = 4"), more, lake)
+        run.ingest(spark, uploads.where("upload_id = 1"), more, lake)
+    else:
+        run.ingest(spark, uploads.where("upload_id in (1, 4)"), more, lake)
+    names = {"retail_01_03_2023.csv": 1, "retail_02_03_2023.csv": 4, "shop_02_03_2023.csv": 10}
+    archive = spark.read.schema(run.ARCHIVE_SCHEMA).parquet(lake.archive).collect()
+    assert {r.file_name: r.upload_id for r in archive} == names and len(archive) == 3
+    clean = _rows(run.clean_table(spark, lake).where("day = 2"), ["upload_id", "id"])
+    assert clean == [(4, "c1"), (4, "c3"), (10, "c1"), (10, "c2")]
