@@ -249,7 +249,8 @@ def clean_rows_of_latest(latest: DataFrame, clean: DataFrame) -> DataFrame:
 
 def clean_table(spark: SparkSession, lake: Lake) -> DataFrame:
     """The clean rows of the uploads that the archive holds. A replacement without
-    clean rows leaves the files of the upload before it; their rows don't count."""
+    clean rows leaves those of the upload before it if its date has no others; they
+    don't count."""
     schema = T.StructType([T.StructField("upload_id", T.LongType()), *CLEAN_SCHEMA.fields])
     held = spark.read.schema(ARCHIVE_SCHEMA).parquet(lake.archive).select("file_name", "upload_id")
     held = held.join(withdrawn_uploads(spark, lake), "upload_id", "left_anti")
